@@ -102,7 +102,7 @@ def round3_half_away(x: Column) -> Column:
 def en_us_number(x: Column) -> Column:
     """en-US display text with at most three decimals, or 'N/A' for null."""
     r = round3_half_away(x)
-    text = F.format_number(F.abs(r), "#,##0.###")
+    text = F.call_function("format_number", F.abs(r), F.lit("#,##0.###"))
     return (F.when(x.isNull(), F.lit("N/A"))
             .when(x < 0, F.concat(F.lit("-"), text))
             .otherwise(text))
