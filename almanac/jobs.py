@@ -21,6 +21,7 @@ from almanac.operators import requests as rq
 from almanac.operators import responses, series, summaries
 from almanac.plans import outcomes, refresh
 from almanac.sources import landed
+from almanac.streaming import jobs as streams
 
 
 # -- request log -------------------------------------------------------------
@@ -320,3 +321,37 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     refresh.apply_batches(spark, obs, state, bounds, interrupt_batch=min(3, len(bounds) - 2))
     refresh.apply_batches(spark, obs, state, bounds)
     return refresh.history_from_state(spark, state)
+
+
+# -- streams -----------------------------------------------------------------------
+
+def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    state = session.state_folder(spark, "catalog-stream")
+    return streams.stream_catalog_upsert(
+        spark, streams.read_stream(spark, folder, "meta_responses"), state)
+
+
+def stream_observation_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    state = session.state_folder(spark, "observation-stream")
+    return streams.stream_observation_ingest(
+        spark, streams.read_stream(spark, folder, "obs_responses"), state)
+
+
+def stream_summary_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    state = session.state_folder(spark, "outcome-stream")
+    return streams.stream_summary_outcomes(
+        spark, streams.read_stream(spark, folder, "model_replies"),
+        landed.summary_requests(spark, folder), state)
+
+
+def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    state = session.state_folder(spark, "request-count-stream")
+    return streams.stream_request_counts(
+        spark, streams.read_stream(spark, folder, "fetch_requests"), state)
+
+
+def stream_upstream_error_windows(spark: SparkSession, folder: str) -> DataFrame:
+    state = session.state_folder(spark, "error-window-stream")
+    return streams.stream_upstream_error_windows(
+        spark, streams.read_stream(spark, folder, "meta_responses"),
+        streams.read_stream(spark, folder, "obs_responses"), state)

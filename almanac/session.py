@@ -61,3 +61,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the ``almanac`` package importable in Python workers.
+
+    Jobs that run Python on executors call this first.  Clusters that
+    install the package on every node skip it (``almanac.shipped`` set to
+    ``installed``); otherwise the package is zipped once per session and
+    added with ``addPyFile``, which copies it to every executor.
+    """
+    if spark.conf.get("almanac.shipped", "") in ("installed", "zip"):
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="almanac-lib-"), "almanac.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("almanac.shipped", "zip")
