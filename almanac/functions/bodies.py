@@ -23,6 +23,21 @@ META_BODY_SCHEMA = (
 OBS_BODY_SCHEMA = f"observations array<struct<date string, value string>>, {_CORRUPT} string"
 
 STATUSES = ("ok", "upstream_error", "not_found", "bad_payload")
+# Integer codes of the statuses.  Jobs aggregate codes (fixed width, hash
+# aggregated) instead of filtering on the status text: a filter on a column
+# derived from the parsed body would be pushed below the parse by the
+# optimizer and re-evaluate the parse.
+STATUS_CODES = {"ok": 0, "upstream_error": 1, "bad_payload": 2, "not_found": 3}
+
+
+def status_code(status: Column) -> Column:
+    """Integer code of a status name."""
+    return F.create_map(*[F.lit(x) for kv in STATUS_CODES.items() for x in kv])[status]
+
+
+def status_name(code: Column) -> Column:
+    """Status name of an integer code."""
+    return F.create_map(*[F.lit(x) for kv in STATUS_CODES.items() for x in kv[::-1]])[code]
 
 
 def _is_object(body: Column, parsed: Column) -> Column:

@@ -32,46 +32,61 @@ def clean_date(raw: Column) -> Column:
     return F.when(raw.rlike(_ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable,
+    so a value used many times does not repeat its expression tree."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _shortest_digits(x: Column) -> Column:
+    """Struct(d, e): the fewest significant digits that read back as ``x``
+    (a finite non-zero double), and the decimal exponent of the first digit.
+
+    Candidates with 1 to 17 significant digits are formatted in scientific
+    notation; the first that parses back to the same double is kept.
+    """
+    target = F.abs(x)
+    candidates = F.array(*[F.format_string(f"%.{k - 1}e", target) for k in range(1, 18)])
+    chosen = F.get(F.filter(candidates, lambda c: c.try_cast("double") == target), 0)
+
+    def split(c):
+        mant = F.substring_index(c, "e", 1)
+        digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
+        return F.struct(F.when(digits == "", F.lit("0")).otherwise(digits).alias("d"),
+                        F.substring_index(c, "e", -1).cast("int").alias("e"))
+
+    return _let(chosen, split)
+
+
 def shortest_repr(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, in Python's float style.
 
     Fixed notation with '.0' for whole numbers when the decimal exponent is
-    in [-4, 16); otherwise 'd.ddde+XX'.  Spark's cast to string supplies the
-    shortest digits; only the notation is rewritten.
+    in [-4, 16); otherwise 'd.ddde+XX'.
     """
-    text = F.abs(x).cast("string")
-    has_exp = F.instr(text, "E") > 0
-    mant = F.when(has_exp, F.substring_index(text, "E", 1)).otherwise(text)
-    exp_java = F.when(has_exp, F.substring_index(text, "E", -1).cast("int")).otherwise(F.lit(0))
-    int_part = F.substring_index(mant, ".", 1)
-    frac_part = F.when(F.instr(mant, ".") > 0, F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
-    all_digits = F.concat(int_part, frac_part)
-    no_lead = F.regexp_replace(all_digits, "^0+", "")
-    lead = F.length(all_digits) - F.length(no_lead)
-    digits = F.regexp_replace(no_lead, "0+$", "")
-    n = F.length(digits)
-    exp10 = F.length(int_part) - 1 - lead + exp_java
-    rest = F.substring(digits, exp10 + 2, F.greatest(n, F.lit(1)))
-    fixed = (
-        F.when(exp10 < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
-        .when(n <= exp10 + 1, F.concat(digits, F.repeat(F.lit("0"), exp10 + 1 - n), F.lit(".0")))
-        .otherwise(F.concat(F.substring(digits, 1, exp10 + 1), F.lit("."), rest))
-    )
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, n))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp10 < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp10).cast("string"), 2, "0"),
-    )
+    def render(p):
+        digits, exp10 = p["d"], p["e"]
+        n = F.length(digits)
+        rest = F.substring(digits, exp10 + 2, F.greatest(n, F.lit(1)))
+        fixed = (
+            F.when(exp10 < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
+            .when(n <= exp10 + 1, F.concat(digits, F.repeat(F.lit("0"), exp10 + 1 - n), F.lit(".0")))
+            .otherwise(F.concat(F.substring(digits, 1, exp10 + 1), F.lit("."), rest)))
+        sci = F.concat(
+            F.substring(digits, 1, 1),
+            F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, n))).otherwise(F.lit("")),
+            F.lit("e"),
+            F.when(exp10 < 0, F.lit("-")).otherwise(F.lit("+")),
+            F.when(F.abs(exp10) < 10, F.lit("0")).otherwise(F.lit("")),
+            F.abs(exp10).cast("string"))
+        return F.when((exp10 >= -4) & (exp10 < 16), fixed).otherwise(sci)
+
     sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    body = (F.when(F.isnan(x), F.lit("nan"))
-            .when(F.abs(x) == F.lit(float("inf")), F.lit("inf"))
-            .when(n == 0, F.lit("0.0"))
-            .when((exp10 >= -4) & (exp10 < 16), fixed)
-            .otherwise(sci))
-    return F.when(x.isNotNull(),
-                  F.when(F.isnan(x), body).otherwise(F.concat(sign, body)))
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x), F.lit("nan"))
+            .when(F.abs(x) == F.lit(float("inf")), F.concat(sign, F.lit("inf")))
+            .when(x == 0, F.concat(sign, F.lit("0.0")))
+            .otherwise(F.concat(sign, _let(_shortest_digits(x), render))))
 
 
 def round3_half_away(x: Column) -> Column:

@@ -141,14 +141,14 @@ def revision_summary(spark: SparkSession, folder: str) -> DataFrame:
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     obs = landed.obs_responses(spark, folder)
     return history.series_coverage(history.merge_observation_history(obs),
-                                   history.ok_fetches(obs))
+                                   history.fetch_stats(obs))
 
 
 def series_freshness(spark: SparkSession, folder: str) -> DataFrame:
     meta, obs = _logs(spark, folder)
     return history.series_freshness(catalog.ingest_catalog(meta),
                                     history.merge_observation_history(obs),
-                                    history.ok_fetches(obs))
+                                    history.fetch_stats(obs))
 
 
 def latest_value_per_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,15 @@ FIELDS = list(bodies.SERIES_INFO_FIELDS)
 
 
 def ok_metadata(meta: DataFrame) -> DataFrame:
-    """Ok metadata responses (copies kept) with the five fields and a packed
+    """Distinct ok metadata responses with the five fields and a packed
     ``(fetched_at, response_id)`` key."""
     c = bodies.classified_meta(meta.select("response_id", "series_id", "fetched_at",
                                            "http_status", "body"))
-    return (c.filter(F.col("status") == "ok")
+    # One row per distinct response; ``info`` is null unless ok.  Filtering
+    # after the aggregate keeps the optimizer from re-running the parse.
+    per = (c.groupBy("response_id", "series_id", "fetched_at")
+           .agg(F.max("info").alias("info")))
+    return (per.filter(F.col("info").isNotNull())
             .select("response_id", "series_id", "fetched_at",
                     *[F.col("info")[f].alias(f) for f in FIELDS])
             .withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id"))))
@@ -46,7 +50,7 @@ def catalog_history(meta: DataFrame) -> DataFrame:
     A version starts at the first response and whenever any of the five
     fields differs from the previous response (nulls equal to each other).
     """
-    ok = ok_metadata(meta).drop("_key").distinct()
+    ok = ok_metadata(meta).drop("_key")
     starts = runs.change_points(ok, ["series_id"], ["fetched_at", "response_id"], FIELDS,
                                 F.date_trunc("hour", F.col("fetched_at")))
     w = Window.partitionBy("series_id").orderBy("fetched_at", "response_id")

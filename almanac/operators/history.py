@@ -22,7 +22,7 @@ HISTORY_COLUMNS = ["series_id", "obs_date", "value", "fetched_at", "response_id"
 def dated_points(obs: DataFrame) -> DataFrame:
     """One row per (response, obs_date) of ok responses: cleaned value of
     the last element listing that date.  Copies collapse here too."""
-    elements = responses.clean_rows(responses._elements(responses.ok_observation_lists(obs)))
+    elements = responses.clean_rows(responses._elements(responses.observation_lists(obs)))
     return (elements.filter(F.col("obs_date").isNotNull())
             .groupBy("series_id", "obs_date", "response_id", "fetched_at")
             .agg(F.max_by("value", "pos").alias("value")))
@@ -61,10 +61,14 @@ def history_as_of(obs: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1))
 def ingest_observations(obs: DataFrame) -> DataFrame:
     """Per series, the cleaned rows of its newest ok observation response,
     one per listed element, in list order."""
-    lists = responses.ok_observation_lists(obs).withColumn(
-        "_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
+    # Non-ok responses carry a null list and therefore a null key, which
+    # max_by skips; no row filter sits on the parsed body.
+    lists = responses.observation_lists(obs).withColumn(
+        "_key", F.when(F.col("observations").isNotNull(),
+                       keys.newest_key(F.col("fetched_at"), F.col("response_id"))))
     newest = (lists.groupBy("series_id")
-              .agg(F.max_by(F.struct("response_id", "observations"), "_key").alias("_w")))
+              .agg(F.max_by(F.struct("response_id", "observations"), "_key").alias("_w"))
+              .filter(F.col("_w").isNotNull()))
     raw = newest.select(
         "series_id", F.col("_w.response_id").alias("response_id"),
         F.posexplode("_w.observations").alias("pos", "element"),
@@ -100,22 +104,23 @@ def revision_summary(revisions: DataFrame) -> DataFrame:
     )
 
 
-def ok_fetches(obs: DataFrame) -> DataFrame:
-    """Distinct ok observation responses: (series_id, response_id, fetched_at)."""
+def fetch_stats(obs: DataFrame) -> DataFrame:
+    """Per series: distinct ok observation responses and the latest ok fetch time."""
     c = bodies.classified_obs(obs.select("response_id", "series_id", "fetched_at",
                                          "http_status", "body"))
-    return (c.filter(F.col("status") == "ok")
-            .select("series_id", "response_id", "fetched_at").distinct())
+    ok = F.col("status") == "ok"
+    return (c.groupBy("series_id")
+            .agg(F.count_distinct(F.when(ok, F.col("response_id"))).alias("fetches"),
+                 F.max(F.when(ok, F.col("fetched_at"))).alias("last_obs_fetch")))
 
 
-def series_coverage(history: DataFrame, fetches: DataFrame) -> DataFrame:
+def series_coverage(history: DataFrame, stats: DataFrame) -> DataFrame:
     """Per series with history: date span, size, missing share and ok fetches."""
     h = history.groupBy("series_id").agg(
         F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
         F.count("*").alias("observations"),
         F.count_if(F.col("value").isNull()).alias("missing"))
-    f = fetches.groupBy("series_id").agg(F.count("*").alias("fetches"))
-    return h.join(f, "series_id", "left").select(
+    return h.join(stats.select("series_id", "fetches"), "series_id", "left").select(
         "series_id", "first_date", "last_date", "observations", "missing",
         (F.col("missing") / F.col("observations")).alias("missing_share"),
         F.coalesce(F.col("fetches"), F.lit(0)).cast("bigint").alias("fetches"))
@@ -128,12 +133,12 @@ def latest_value_per_series(history: DataFrame) -> DataFrame:
             .agg(F.max("obs_date").alias("obs_date"), F.max_by("value", "obs_date").alias("value")))
 
 
-def series_freshness(catalog: DataFrame, history: DataFrame, fetches: DataFrame) -> DataFrame:
+def series_freshness(catalog: DataFrame, history: DataFrame, stats: DataFrame) -> DataFrame:
     """Per catalog series: latest valued date, latest ok observation fetch,
     latest metadata fetch and the lag in days between the first two."""
     last_value = (history.filter(F.col("value").isNotNull())
                   .groupBy("series_id").agg(F.max("obs_date").alias("last_value_date")))
-    last_fetch = fetches.groupBy("series_id").agg(F.max("fetched_at").alias("last_obs_fetch"))
+    last_fetch = stats.select("series_id", "last_obs_fetch")
     return (catalog.select("series_id", F.col("fetched_at").alias("last_meta_fetch"))
             .join(last_value, "series_id", "left")
             .join(last_fetch, "series_id", "left")

@@ -38,55 +38,64 @@ def _kinded(meta: DataFrame, obs: DataFrame) -> DataFrame:
 def classify_payloads(meta: DataFrame, obs: DataFrame) -> DataFrame:
     """Status of every distinct landed response: ok, upstream_error,
     not_found (metadata only) or bad_payload, with the item count when ok."""
-    return (_kinded(meta, obs)
-            .select("kind", "response_id", "series_id", "status", "n_items")
-            .distinct())
+    per = (_kinded(meta, obs)
+           .groupBy("kind", "response_id", "series_id")
+           .agg(F.max(bodies.status_code(F.col("status"))).alias("_code"),
+                F.max("n_items").alias("n_items")))
+    return per.select("kind", "response_id", "series_id",
+                      bodies.status_name(F.col("_code")).alias("status"), "n_items")
 
 
 def quarantine_bad_payloads(meta: DataFrame, obs: DataFrame) -> DataFrame:
     """Every distinct response that cannot be used, with its status and the
     error text stripped of URL query strings (where credentials travel)."""
-    return (_kinded(meta, obs)
-            .filter(F.col("status") != "ok")
-            .select("kind", "response_id", "series_id", "fetched_at", "http_status", "status",
+    per = (_kinded(meta, obs)
+           .groupBy("kind", "response_id", "series_id", "fetched_at", "http_status",
                     text.redact_query_strings(F.col("error")).alias("error"))
-            .distinct())
+           .agg(F.max(bodies.status_code(F.col("status"))).alias("_code")))
+    return (per.filter(F.col("_code") != bodies.STATUS_CODES["ok"])
+            .select("kind", "response_id", "series_id", "fetched_at", "http_status",
+                    bodies.status_name(F.col("_code")).alias("status"), "error"))
 
 
 def read_catalog(meta: DataFrame) -> DataFrame:
     """One metadata record per distinct ok metadata response (no winner chosen)."""
     c = bodies.classified_meta(meta.select("response_id", "series_id", "fetched_at",
                                            "http_status", "body"))
-    return (c.filter(F.col("status") == "ok")
+    per = (c.groupBy("response_id", "series_id", "fetched_at")
+           .agg(F.max("info").alias("info")))
+    return (per.filter(F.col("info").isNotNull())
             .select("response_id", "series_id", "fetched_at",
-                    *[F.col("info")[f].alias(f) for f in bodies.SERIES_INFO_FIELDS])
-            .distinct())
+                    *[F.col("info")[f].alias(f) for f in bodies.SERIES_INFO_FIELDS]))
 
 
-def ok_observation_lists(obs: DataFrame) -> DataFrame:
-    """Ok observation responses with their parsed ``observations`` arrays.
+def observation_lists(obs: DataFrame) -> DataFrame:
+    """Every observation response with its parsed ``observations`` array,
+    null unless the response is ok.  Copies are kept.
 
-    Copies are kept; callers decide where to collapse them.
+    Nothing is filtered here: consumers drop non-ok rows after an outer
+    explode or inside aggregates, so the parse runs once per body.
     """
     c = bodies.classified_obs(obs.select("response_id", "series_id", "fetched_at",
                                          "http_status", "body"), keep_observations=True)
-    return (c.filter(F.col("status") == "ok")
-            .select("response_id", "series_id", "fetched_at", "observations"))
+    return c.select("response_id", "series_id", "fetched_at", "observations")
 
 
 def _elements(lists: DataFrame) -> DataFrame:
+    """One raw row per list element; rows without a list produce nothing."""
     return lists.select(
         "response_id", "series_id", "fetched_at",
-        F.posexplode("observations").alias("pos", "element"),
-    ).select("response_id", "series_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
-             F.col("element.date").alias("raw_date"), F.col("element.value").alias("raw_value"))
+        F.posexplode_outer("observations").alias("pos", "element"),
+    ).filter(F.col("pos").isNotNull()).select(
+        "response_id", "series_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
+        F.col("element.date").alias("raw_date"), F.col("element.value").alias("raw_value"))
 
 
 def read_observations(obs: DataFrame) -> DataFrame:
     """One raw row per element of every distinct ok observation response,
     keeping list order (``pos``) and every element."""
     # Collapse copies on the parsed list (one row per response), then flatten.
-    return _elements(ok_observation_lists(obs).distinct())
+    return _elements(observation_lists(obs).distinct())
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
@@ -109,11 +118,12 @@ def clean_observations(obs: DataFrame) -> DataFrame:
 def upstream_error_rates(meta: DataFrame, obs: DataFrame) -> DataFrame:
     """Daily calls per kind by status, and the share that could not be used."""
     per_response = (_kinded(meta, obs)
-                    .select("kind", "response_id", F.to_date("fetched_at").alias("day"), "status")
-                    .distinct())
+                    .groupBy("kind", "response_id", F.to_date("fetched_at").alias("day"))
+                    .agg(F.max(bodies.status_code(F.col("status"))).alias("_code")))
+    codes = bodies.STATUS_CODES
     counts = per_response.groupBy("kind", "day").agg(
         F.count("*").alias("calls"),
-        *[F.count_if(F.col("status") == s).alias(s) for s in bodies.STATUSES],
+        *[F.count_if(F.col("_code") == codes[s]).alias(s) for s in bodies.STATUSES],
     )
     return counts.select(
         "kind", "day", "calls", "ok", "upstream_error", "not_found", "bad_payload",
@@ -144,7 +154,7 @@ def late_arrivals(meta: DataFrame, obs: DataFrame, replies: DataFrame,
 def junk_value_audit(obs: DataFrame) -> DataFrame:
     """Raw observation values that are neither missing markers nor numbers,
     counted by exact text."""
-    junk = (_elements(ok_observation_lists(obs))
+    junk = (_elements(observation_lists(obs))
             .filter(values.is_junk_value(F.col("raw_value")))
             # copies collapse after the filter, on the few junk rows only
             .select("response_id", "pos", "series_id", "fetched_at", "raw_value")
