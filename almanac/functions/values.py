@@ -5,21 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal numeral: optional sign, digits with an optional fraction or
-# a fraction alone, optional exponent.  ASCII digits only.
-_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f\x85]+|[\s\x1c-\x1f\x85]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# White space removed around raw values: the Unicode White_Space characters
+# plus the separators that Python's str.isspace() also counts.
+_SPACE_CHARS = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+                + "".join(chr(c) for c in range(0x2000, 0x200B))
+                + "\u2028\u2029\u202f\u205f\u3000")
+# The characters a plain decimal numeral may use.
+_NUMERAL_CHARS = "0123456789.eE+-"
 
 # Text the upstream service uses for "no value at the source".
 MISSING_MARKER = "."
 
 
 def clean_value(raw: Column) -> Column:
-    """Double of a raw value, or null for missing markers and junk text."""
-    text = F.regexp_replace(raw, _EDGE_SPACE, "")
+    """Double of a raw value, or null for missing markers and junk text.
+
+    A value is a plain decimal numeral once surrounding white space is
+    removed: optional sign, digits with an optional fraction (or a fraction
+    alone), optional exponent.  Only numeral characters may appear, which
+    rules out what the number parser would also accept (hex, type suffixes,
+    NaN, Infinity); the parser then rejects malformed arrangements.  No
+    regular expression runs per value.
+    """
+    text = F.btrim(raw, F.lit(_SPACE_CHARS))
+    numeral_chars_only = F.translate(text, _NUMERAL_CHARS, "") == ""
     return (F.when(raw.isNull() | (raw == MISSING_MARKER), F.lit(None).cast("double"))
-            .when(text.rlike(_NUMERAL), text.cast("double")))
+            .when(numeral_chars_only, text.try_cast("double")))
 
 
 def is_junk_value(raw: Column) -> Column:
@@ -28,8 +39,15 @@ def is_junk_value(raw: Column) -> Column:
 
 
 def clean_date(raw: Column) -> Column:
-    """Calendar date of YYYY-MM-DD text; null for any other text or invalid day."""
-    return F.when(raw.rlike(_ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
+    """Calendar date of YYYY-MM-DD text; null for any other text or invalid day.
+
+    The shape is checked by position (ten characters, dashes at 5 and 8,
+    digits elsewhere); the date cast then rejects impossible days.
+    """
+    shaped = ((F.length(raw) == 10) & (F.substring(raw, 5, 1) == "-")
+              & (F.substring(raw, 8, 1) == "-")
+              & (F.translate(raw, "0123456789", "") == "--"))
+    return F.when(shaped, raw.try_cast("date"))
 
 
 def _let(value: Column, body) -> Column:

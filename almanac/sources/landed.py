@@ -42,9 +42,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Logs whose rows carry raw response bodies: parsing them is the main cost.
+BODY_LOGS = ("meta_responses", "obs_responses")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the
+    cluster has task slots (a small log in few row groups would otherwise
+    be parsed by one or two tasks).  Large inputs already have enough
+    splits and are left as they are, with no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed log with its declared schema (no inference)."""
-    return spark.read.schema(LOG_SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(LOG_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in BODY_LOGS else df
 
 
 def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
