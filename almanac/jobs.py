@@ -311,14 +311,14 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the observation log month by month; the run is stopped after
-    two batches and again in the middle of a batch, then restarted, and the
-    history is read from the committed batches."""
+    """Merge the observation log in quarterly landing batches; the run is
+    stopped after the first batch and again in the middle of the next one,
+    then restarted, and the history is read from the committed batches."""
     obs = landed.obs_responses(spark, folder)
     state = session.state_folder(spark, "history-batches")
-    bounds = refresh.month_boundaries(obs)
-    refresh.apply_batches(spark, obs, state, bounds, stop_after=2)
-    refresh.apply_batches(spark, obs, state, bounds, interrupt_batch=min(3, len(bounds) - 2))
+    bounds = refresh.month_boundaries(obs, months=3)
+    refresh.apply_batches(spark, obs, state, bounds, stop_after=1)
+    refresh.apply_batches(spark, obs, state, bounds, interrupt_batch=min(1, len(bounds) - 2))
     refresh.apply_batches(spark, obs, state, bounds)
     return refresh.history_from_state(spark, state)
 

@@ -88,54 +88,65 @@ def generic_prompts(posted: DataFrame) -> DataFrame:
             .select("summary_id", generic_prompt(F.col("data")).alias("prompt")))
 
 
-def _posted_parts(data: Column):
-    """series_info and observations of a posted document, each parsed on its
-    own so that a malformed part does not hide the other."""
-    parts = F.from_json(data, "series_info string, observations string")
-    info = F.from_json(parts["series_info"], _INFO_SCHEMA)
-    obs = F.from_json(parts["observations"], _POSTED_OBS_SCHEMA)
-    typed = F.transform(obs, lambda o: F.struct(
-        o["date"].alias("date"), o["value"].try_cast("double").alias("value")))
-    return info, typed
+def posted_parts(posted: DataFrame) -> DataFrame:
+    """Posted documents with ``route`` and, parsed once each, their
+    ``_info`` struct and ``_obs`` array (numbers kept as the doubles they
+    denote).  Each part is parsed on its own so a malformed part does not
+    hide the other."""
+    parts = F.from_json(F.col("data"), "series_info string, observations string")
+    return (posted
+            .select("summary_id", "data", route_of(F.col("data")).alias("route"),
+                    parts.alias("_parts"))
+            .select("summary_id", "data", "route",
+                    F.from_json(F.col("_parts.series_info"), _INFO_SCHEMA).alias("_info"),
+                    F.from_json(F.col("_parts.observations"), _POSTED_OBS_SCHEMA).alias("_raw_obs"))
+            .select("summary_id", "data", "route", "_info",
+                    F.transform("_raw_obs", lambda o: F.struct(
+                        o["date"].alias("date"), o["value"].try_cast("double").alias("value")))
+                    .alias("_obs")))
 
 
 def summary_prompts(posted: DataFrame) -> DataFrame:
     """Prompt for every posted summary request, series or generic form by
     route; null for invalid documents."""
-    routed = posted.select("summary_id", "data", route_of(F.col("data")).alias("route"))
-    info, obs = _posted_parts(F.col("data"))
-    prompt = (F.when(F.col("route") == "series", series_prompt(info, obs))
+    parsed = posted_parts(posted)
+    prompt = (F.when(F.col("route") == "series", series_prompt(F.col("_info"), F.col("_obs")))
               .when(F.col("route") == "generic", generic_prompt(F.col("data"))))
-    return routed.select("summary_id", "route", prompt.alias("prompt"))
+    return parsed.select("summary_id", "route", prompt.alias("prompt"))
 
 
 def prompt_size_stats(prompts: DataFrame) -> DataFrame:
     """Per route: prompt count, mean and largest length in characters."""
-    return (prompts.filter(F.col("prompt").isNotNull())
-            .groupBy("route")
-            .agg(F.count("*").alias("prompts"),
+    # Null prompts are skipped by the aggregates themselves; a row filter on
+    # the prompt would be pushed below the document parse and re-run it.
+    return (prompts.groupBy("route")
+            .agg(F.count("prompt").alias("prompts"),
                  F.avg(F.length("prompt")).alias("mean_chars"),
-                 F.max(F.length("prompt")).cast("bigint").alias("max_chars")))
+                 F.max(F.length("prompt")).cast("bigint").alias("max_chars"))
+            .filter(F.col("prompts") > 0))
 
 
 def posted_document_checks(posted: DataFrame) -> DataFrame:
     """Checks on posted series documents: listed versus declared counts,
     null values and presence of a titled series_info object."""
     data = F.col("data")
-    parts = F.from_json(data, "series_info string, observations string")
-    declared = F.from_json(data, "observation_count bigint")["observation_count"]
-    obs_text = parts["observations"]
-    n_listed = F.json_array_length(obs_text)
-    elements = F.from_json(obs_text, "array<struct<value:string>>")
+    parsed = (posted.filter(route_of(data) == "series")
+              .select("summary_id",
+                      F.from_json(data, "series_info string, observations string").alias("_p"),
+                      F.from_json(data, "observation_count bigint")["observation_count"]
+                      .alias("declared_count"))
+              .select("summary_id", "declared_count",
+                      F.json_array_length("_p.observations").alias("_n"),
+                      F.from_json("_p.observations", "array<struct<value:string>>").alias("_els"),
+                      F.json_object_keys("_p.series_info").isNotNull().alias("_is_obj"),
+                      F.from_json("_p.series_info", "title string")["title"].alias("_title")))
+    n_listed, declared = F.col("_n"), F.col("declared_count")
     nulls = F.when(n_listed.isNull(), F.lit(0)).otherwise(
-        F.coalesce(F.size(F.filter(elements, lambda o: o["value"].isNull())), F.lit(0)))
-    info_text = parts["series_info"]
-    title = F.from_json(info_text, "title string")["title"]
-    has_info = (F.json_object_keys(info_text).isNotNull() & title.isNotNull() & (title != ""))
-    return (posted.filter(route_of(data) == "series")
-            .select("summary_id", n_listed.cast("int").alias("n_listed"),
-                    declared.alias("declared_count"),
-                    F.coalesce(n_listed.isNotNull() & declared.isNotNull()
-                               & (n_listed == declared), F.lit(False)).alias("count_matches"),
-                    nulls.cast("int").alias("null_values"),
-                    F.coalesce(has_info, F.lit(False)).alias("has_info")))
+        F.coalesce(F.size(F.filter("_els", lambda o: o["value"].isNull())), F.lit(0)))
+    has_info = F.col("_is_obj") & F.col("_title").isNotNull() & (F.col("_title") != "")
+    return parsed.select(
+        "summary_id", n_listed.cast("int").alias("n_listed"), declared.alias("declared_count"),
+        F.coalesce(n_listed.isNotNull() & declared.isNotNull() & (n_listed == declared),
+                   F.lit(False)).alias("count_matches"),
+        nulls.cast("int").alias("null_values"),
+        F.coalesce(has_info, F.lit(False)).alias("has_info"))

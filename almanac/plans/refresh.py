@@ -118,17 +118,17 @@ def _write_stages(spark, inputs, attempt) -> dict[str, int]:
 _BATCH_MARKER = "_committed.json"
 
 
-def month_boundaries(obs: DataFrame) -> list[dt.datetime]:
-    """Batch boundaries at the start of each landing month (two scalars are
-    read to find the range)."""
+def month_boundaries(obs: DataFrame, months: int = 1) -> list[dt.datetime]:
+    """Batch boundaries every ``months`` landing months, from the first
+    landing month (two scalars are read to find the range)."""
     row = obs.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
     if row["lo"] is None:
         return []
-    start = dt.datetime(row["lo"].year, row["lo"].month, 1)
-    bounds = [start]
+    bounds = [dt.datetime(row["lo"].year, row["lo"].month, 1)]
     while bounds[-1] <= row["hi"]:
         b = bounds[-1]
-        bounds.append(dt.datetime(b.year + (b.month == 12), b.month % 12 + 1, 1))
+        index = b.year * 12 + b.month - 1 + months
+        bounds.append(dt.datetime(index // 12, index % 12 + 1, 1))
     return bounds
 
 

@@ -286,3 +286,31 @@ def test_empty_list_gives_empty_document(spark):
         ids, catalog.ingest_catalog(meta), history.merge_observation_history(obs))).collect()
     doc = json.loads(exported[0].doc)
     assert doc["series_info"]["units"] is None and doc["observations"] == []
+
+
+def test_live_flow_calls_model_once_per_series(spark):
+    from almanac.plans import outcomes
+
+    class Model:
+        """Made up for the test: echoes the series line of the prompt."""
+
+        def __call__(self, prompt):
+            if "Series ID: BAD" in prompt:
+                raise RuntimeError("503 overloaded")
+            return [line for line in prompt.splitlines() if "Series ID" in line][0]
+
+    def info(sid):
+        return json.dumps({"seriess": [{"id": sid, "title": "t " + sid}]})
+
+    meta = meta_log(spark, [(1, "GDP", 0, 200, info("GDP")), (2, "BAD", 0, 200, info("BAD"))])
+    obs = obs_log(spark, [(3, "GDP", 0, 200, body(GDP))])
+    reqs = spark.createDataFrame(
+        [(i, T0, raw, "web", 0.1) for i, raw in enumerate([" gdp", "GDP", "bad", "nope", "@"])],
+        LOG_SCHEMAS["fetch_requests"])
+    out = {r.request_id: (r.status, r.observation_count, r.summary_source, r.summary)
+           for r in outcomes.fetch_and_summarize_live(
+               reqs, catalog.ingest_catalog(meta), history.merge_observation_history(obs),
+               Model).collect()}
+    assert out[0] == out[1] == ("ok", 3, "model", "- Series ID: GDP")
+    assert out[2] == ("model_error", 0, None, None)
+    assert out[3][0] == "not_found" and out[4][0] == "invalid_request"
