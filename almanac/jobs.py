@@ -355,3 +355,8 @@ def stream_upstream_error_windows(spark: SparkSession, folder: str) -> DataFrame
     return streams.stream_upstream_error_windows(
         spark, streams.read_stream(spark, folder, "meta_responses"),
         streams.read_stream(spark, folder, "obs_responses"), state)
+
+
+def series_frequency_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly roll-up of every series' merged history."""
+    return analysis.series_frequency_rollup(merge_observation_history(spark, folder))

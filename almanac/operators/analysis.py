@@ -100,3 +100,24 @@ def notable_observations(history: DataFrame, n: int = 10, z: float = 2.0) -> Dat
         _flag(outlier).alias("is_outlier"),
         F.col("value").isNull().alias("is_missing"),
     )
+
+
+def series_frequency_rollup(history: DataFrame, period: str = "quarter") -> DataFrame:
+    """Each series' history rolled up to calendar periods ('month',
+    'quarter' or 'year'): rows, valued rows, mean, first and last valued
+    value, low and high, so series of different frequencies can be compared.
+
+    Grouped by (series_id, period start): a long daily series spreads over
+    its periods and every aggregate combines map-side.
+    """
+    if period not in ("month", "quarter", "year"):
+        raise ValueError("period must be 'month', 'quarter' or 'year'")
+    valued_date = F.when(F.col("value").isNotNull(), F.col("obs_date"))
+    return (history
+            .withColumn("period_start", F.to_date(F.date_trunc(period, F.col("obs_date"))))
+            .groupBy("series_id", "period_start")
+            .agg(F.count("*").alias("rows"), F.count("value").alias("valued"),
+                 F.avg("value").alias("mean_value"),
+                 F.min_by("value", valued_date).alias("first_value"),
+                 F.max_by("value", valued_date).alias("last_value"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))

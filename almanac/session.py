@@ -16,8 +16,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join side becomes a broadcast only after its shuffle output has been
-    # measured below this size; bigger sides stay sort-merge joins.
+    # measured below this size; bigger sides stay sort-merge joins, with
+    # skewed partitions split.  Planning-time estimates are not trusted for
+    # this (an exploded or aggregated side can be far larger than estimated),
+    # so the static threshold is off.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

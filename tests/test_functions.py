@@ -2,10 +2,8 @@
 
 import datetime as dt
 import decimal
-import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from almanac.functions import ids, keys, text, values
