@@ -1,4 +1,4 @@
--- answer_fetch_requests: reference result in DuckDB SQL over the landed tables (used by tests).
+-- answer_fetch_requests: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH m AS (
     SELECT DISTINCT response_id, series_id, fetched_at, landed_at, http_status, body, error
     FROM meta_responses

@@ -1,4 +1,4 @@
--- clean_observations: reference result in DuckDB SQL over the landed tables (used by tests).
+-- clean_observations: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH o AS (
     SELECT DISTINCT response_id, series_id, fetched_at, landed_at, req_limit, req_sort_order,
            http_status, body, error

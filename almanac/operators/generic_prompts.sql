@@ -1,4 +1,4 @@
--- generic_prompts: reference result in DuckDB SQL over the landed tables (used by tests).
+-- generic_prompts: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 SELECT summary_id,
        'Please provide a clear and concise summary of the following data:' || chr(10) || chr(10) ||
        data || chr(10) || chr(10) || 'Provide key insights and trends in 2-3 paragraphs.' || chr(10) AS prompt

@@ -1,4 +1,4 @@
--- late_arrivals: reference result in DuckDB SQL over the landed tables (used by tests).
+-- late_arrivals: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH a AS (
     SELECT DISTINCT 'series' AS kind, response_id AS id, fetched_at AS happened_at, landed_at FROM meta_responses
     UNION

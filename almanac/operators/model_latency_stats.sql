@@ -1,4 +1,4 @@
--- model_latency_stats: reference result in DuckDB SQL over the landed tables (used by tests).
+-- model_latency_stats: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH r AS (
     SELECT DISTINCT reply_id, model, CAST(replied_at AS DATE) AS day, latency_ms, error FROM model_replies
 ), g AS (

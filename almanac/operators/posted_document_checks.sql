@@ -1,4 +1,4 @@
--- posted_document_checks: reference result in DuckDB SQL over the landed tables (used by tests).
+-- posted_document_checks: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH s AS (
     SELECT summary_id, data FROM summary_requests
     WHERE coalesce(json_valid(data), false) AND json_type(data) = 'OBJECT'

@@ -1,4 +1,4 @@
--- reject_reason_counts: reference result in DuckDB SQL over the landed tables (used by tests).
+-- reject_reason_counts: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH v AS (
     SELECT request_id, requested_at, channel, raw_id,
            CASE WHEN reason IS NULL THEN upper(raw_id) END AS series_id, reason AS reject_reason

@@ -1,4 +1,4 @@
--- request_latency_by_channel: reference result in DuckDB SQL over the landed tables (used by tests).
+-- request_latency_by_channel: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH g AS (
     SELECT channel, CAST(requested_at AS DATE) AS day, elapsed_s,
            row_number() OVER (PARTITION BY channel, CAST(requested_at AS DATE) ORDER BY elapsed_s) AS rk,

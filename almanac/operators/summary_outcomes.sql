@@ -1,4 +1,4 @@
--- summary_outcomes: reference result in DuckDB SQL over the landed tables (used by tests).
+-- summary_outcomes: expected result, stated in DuckDB SQL over the landed tables (checked by tests).
 WITH r AS (
     SELECT DISTINCT reply_id, summary_id, attempt, replied_at, reply_text, error FROM model_replies
 ), routes AS (

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code matches it, on the
+"""Every query that has expected-result SQL beside its code matches it, on the
 sf0.01 tables and on the small tables with nulls, repeats and odd rows."""
 
 import glob
@@ -17,7 +17,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
