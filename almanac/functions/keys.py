@@ -48,3 +48,9 @@ def key_timestamp(key: Column) -> Column:
     """The timestamp part of a packed key, as timestamp_ntz."""
     micros = (F.floor(key / _dec(_ID_SPAN)) - F.lit(_TS_SHIFT)).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive datetime, independent of
+    the session time zone."""
+    return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")

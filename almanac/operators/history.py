@@ -54,7 +54,7 @@ def history_as_of(obs: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1))
 
     The bound is a plain column filter, so it reaches the Parquet scan.
     """
-    known = obs.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    known = obs.filter(F.col("fetched_at") <= keys.ntz_literal(as_of))
     return merge_points(dated_points(known))
 
 

@@ -162,8 +162,8 @@ def apply_batches(spark: SparkSession, obs: DataFrame, state: str,
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        rows = obs.filter((F.col("landed_at") >= F.lit(boundaries[i]).cast("timestamp_ntz"))
-                          & (F.col("landed_at") < F.lit(boundaries[i + 1]).cast("timestamp_ntz")))
+        rows = obs.filter((F.col("landed_at") >= keys.ntz_literal(boundaries[i]))
+                          & (F.col("landed_at") < keys.ntz_literal(boundaries[i + 1])))
         attempt = os.path.join(batch_dir, f"attempt-{uuid.uuid4().hex[:12]}")
         storage.write_table(batch_delta(rows), os.path.join(attempt, "delta"))
         if interrupt_batch is not None and i == interrupt_batch:
