@@ -77,33 +77,50 @@ def approx_top_requested(requests: DataFrame, share: float = 0.0075) -> DataFram
     return counts.filter(F.col("est_requests") >= F.lit(share) * total)
 
 
-def nearest_rank(counts: DataFrame, group: list[str], value: str, weight: str,
-                 quantiles: dict[str, float], extra=()) -> DataFrame:
-    """Exact nearest-rank quantiles from (group, value, weight) counts: the
-    smallest value whose cumulative weight reaches ``q`` of the group total.
-
-    Inputs are pre-aggregated per distinct value, so the ordered window holds
-    one row per distinct value of a group rather than one per event.
-    ``extra`` aggregates (over the same rows) are added to the result.
+def nearest_rank(rows: DataFrame, group: list[str], value: str,
+                 quantiles: dict[str, float], extra=(), accuracy: int = 10000) -> DataFrame:
+    """Exact nearest-rank quantiles per group: for each ``q``, the smallest
+    value whose cumulative count reaches ``ceil(q * n)``.
+
+    No task ranks a whole group.  Values are first counted per distinct
+    value (map-side).  A mergeable quantile sketch per group (rank error at
+    most n / ``accuracy``) brackets each target rank between two values;
+    only the distinct values inside the brackets are ranked exactly, offset
+    by the count of values below the bracket.  ``extra`` aggregates over
+    the group's rows are added to the result, with ``_n`` (the row count).
     """
-    w_all = Window.partitionBy(*group)
-    w_run = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts
-              .withColumn("_n", F.sum(weight).over(w_all))
-              .withColumn("_cum", F.sum(weight).over(w_run)))
-    aggs = []
-    for name, q in quantiles.items():
-        # exact rank threshold: ceil(q * n) in decimal arithmetic
+    step = 2.0 / accuracy
+    probes = []
+    for q in quantiles.values():
+        probes += [max(q - step, 0.0), min(q + step, 1.0)]
+    sketch = (rows.groupBy(*group)
+              .agg(F.count("*").alias("_n"),
+                   F.percentile_approx(value, probes, accuracy).alias("_probe"), *extra))
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_w"))
+    out = sketch
+    for i, (name, q) in enumerate(quantiles.items()):
+        lo, hi = F.col("_probe")[2 * i], F.col("_probe")[2 * i + 1]
+        bounds = sketch.select(*group, "_n", lo.alias("_lo"), hi.alias("_hi"))
+        tagged = counts.join(bounds, group)
+        below = (tagged.groupBy(*group)
+                 .agg(F.sum(F.when(F.col(value) < F.col("_lo"), F.col("_w"))
+                            .otherwise(F.lit(0))).alias("_below")))
+        band = tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+        run = (Window.partitionBy(*group).orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, 0))
         need = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(q).cast("decimal(10,6)"))
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name))
-    return ranked.groupBy(*group).agg(*aggs, F.first("_n").alias("_n"), *extra)
+        picked = (band.join(below, group)
+                  .withColumn("_cum", F.col("_below") + F.sum("_w").over(run))
+                  .groupBy(*group)
+                  .agg(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name)))
+        out = out.join(picked, group, "left")
+    return out.drop("_probe")
 
 
 def request_latency_by_channel(requests: DataFrame) -> DataFrame:
     """Daily request counts and nearest-rank p50 / p95 / max handling time per channel."""
     base = requests.select("channel", F.to_date("requested_at").alias("day"), "elapsed_s")
-    counts = base.groupBy("channel", "day", "elapsed_s").agg(F.count("*").alias("_w"))
-    q = nearest_rank(counts, ["channel", "day"], "elapsed_s", "_w", {"p50_s": 0.5, "p95_s": 0.95},
+    q = nearest_rank(base, ["channel", "day"], "elapsed_s", {"p50_s": 0.5, "p95_s": 0.95},
                      extra=(F.max("elapsed_s").alias("max_s"),))
     return q.select("channel", "day", F.col("_n").cast("bigint").alias("requests"),
                     "p50_s", "p95_s", "max_s")

@@ -313,3 +313,27 @@ def test_live_flow_calls_model_once_per_series(spark):
     assert out[0] == out[1] == ("ok", 3, "model", "- Series ID: GDP")
     assert out[2] == ("model_error", 0, None, None)
     assert out[3][0] == "not_found" and out[4][0] == "invalid_request"
+
+
+def test_nearest_rank_exact_with_coarse_sketch(spark):
+    import math
+    import random
+    rng = random.Random(9)
+    rows = []
+    for g in range(3):
+        n = rng.randint(2000, 6000)
+        for _ in range(n):
+            v = rng.random() * 10 if rng.random() < 0.7 else float(rng.randint(0, 5))
+            rows.append((g, v))
+    rows.append((3, 1.5))
+    df = spark.createDataFrame(rows, "g int, v double")
+    qs = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    got = {r.g: r for r in rq.nearest_rank(df, ["g"], "v", qs, accuracy=50).collect()}
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    for g, vals in by_group.items():
+        vals.sort()
+        assert got[g]._n == len(vals)
+        for name, q in qs.items():
+            assert getattr(got[g], name) == vals[math.ceil(q * len(vals)) - 1], (g, name)
