@@ -137,3 +137,19 @@ def test_user_flow_statuses(spark):
             assert r.status == "ok" and r.summary and r.observation_count is not None
         if r.status in ("invalid_request", "not_found"):
             assert r.summary is None and r.observation_count is None
+
+
+def test_results_do_not_depend_on_partitioning_or_order(spark):
+    from almanac.operators import catalog, history, responses
+    folder = _folder("odd")
+    meta, obs = landed.meta_responses(spark, folder), landed.obs_responses(spark, folder)
+    shuffled_meta = meta.repartition(3).orderBy(F.rand(1))
+    shuffled_obs = obs.repartition(5).orderBy(F.rand(2)).coalesce(2)
+    for build in (lambda m, o: catalog.ingest_catalog(m),
+                  lambda m, o: catalog.catalog_history(m),
+                  lambda m, o: responses.classify_payloads(m, o),
+                  lambda m, o: history.merge_observation_history(o),
+                  lambda m, o: history.observation_revisions(o),
+                  lambda m, o: history.ingest_observations(o)):
+        assert (Counter(map(tuple, build(meta, obs).collect()))
+                == Counter(map(tuple, build(shuffled_meta, shuffled_obs).collect())))
