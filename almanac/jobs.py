@@ -179,10 +179,8 @@ def missing_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_candidates(spark: SparkSession, folder: str) -> DataFrame:
     meta, obs = _logs(spark, folder)
-    cat = catalog.ingest_catalog(meta)
-    return series.refresh_candidates(
-        rq.valid_requests(landed.fetch_requests(spark, folder)), cat,
-        outcomes.series_fetch_state(meta, obs, cat))
+    return series.refresh_candidates(rq.valid_requests(landed.fetch_requests(spark, folder)),
+                                     outcomes.series_fetch_state(meta, obs))
 
 
 # -- documents and reports -----------------------------------------------------
@@ -287,7 +285,7 @@ def template_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     meta, obs = _logs(spark, folder)
     return outcomes.request_outcomes(
-        landed.fetch_requests(spark, folder), meta, obs, catalog.ingest_catalog(meta),
+        landed.fetch_requests(spark, folder), meta, obs,
         landed.summary_requests(spark, folder), summary_outcomes(spark, folder))
 
 

@@ -105,17 +105,18 @@ def answer_fetch_requests(validated: DataFrame, documents: DataFrame) -> DataFra
                          "series_info", "observations", "observation_count")
 
 
-def refresh_candidates(valid: DataFrame, catalog: DataFrame, fetch_state: DataFrame) -> DataFrame:
+def refresh_candidates(valid: DataFrame, fetch_state: DataFrame) -> DataFrame:
     """Requested catalog series to fetch again: never fetched, or whose
     latest observation response was not ok.
 
-    ``fetch_state`` has per series ``obs_code`` (status code of the latest
-    observation response, 0 = ok, 1 = upstream_error, 2 = bad_payload) and
-    ``obs_key`` (its packed fetch key).
+    ``fetch_state`` has per series ``in_catalog`` (true when it has a
+    catalog row), ``obs_code`` (status code of the latest observation
+    response, 0 = ok, 1 = upstream_error, 2 = bad_payload) and ``obs_key``
+    (its packed fetch key).
     """
-    demand = (valid.join(catalog.select("series_id"), "series_id", "left_semi")
-              .groupBy("series_id").agg(F.count("*").alias("requests")))
-    j = demand.join(fetch_state.select("series_id", "obs_code", "obs_key"), "series_id", "left")
+    known = fetch_state.filter(F.col("in_catalog"))
+    j = (valid.groupBy("series_id").agg(F.count("*").alias("requests"))
+         .join(known.select("series_id", "obs_code", "obs_key"), "series_id"))
     reason = (F.when(F.col("obs_code").isNull(), F.lit("never_fetched"))
               .when(F.col("obs_code") == 1, F.lit("upstream_error"))
               .when(F.col("obs_code") == 2, F.lit("bad_payload")))

@@ -108,7 +108,7 @@ def _write_stages(spark, inputs, attempt) -> dict[str, int]:
     history = land("history", hist.merge_observation_history(obs))
     land("documents", ser.series_documents(rq.requested_ids(req), catalog, history))
     summaries = land("summaries", sm.summary_outcomes(posted, replies))
-    land("outcomes", oc.request_outcomes(req, meta, obs, catalog, posted, summaries))
+    land("outcomes", oc.request_outcomes(req, meta, obs, posted, summaries))
     return counts
 
 
