@@ -96,12 +96,22 @@ def series_info(parsed: Column, series_id: Column) -> Column:
     )
 
 
-def classified_meta(meta_df):
+def is_classified(df) -> bool:
+    """True for a response table that already carries ``status`` (and no body)."""
+    return "status" in df.columns and "body" not in df.columns
+
+
+def classified_meta(meta_df, columns=("response_id", "series_id", "fetched_at", "landed_at",
+                                      "http_status", "error")):
     """Metadata responses with ``status``, ``n_items`` and ``info`` columns.
 
-    Keeps every input row (copies included) and drops the body.
+    Keeps every input row (copies included) and drops the body.  A table
+    that is already classified (for example one landed earlier in the same
+    run) passes through, so bodies are parsed once per run.
     """
-    cols = [c for c in meta_df.columns if c != "body"]
+    if is_classified(meta_df):
+        return meta_df
+    cols = [c for c in columns if c in meta_df.columns]
     ok = F.col("status") == "ok"
     return (meta_df
             .withColumn("_parsed", parse_meta_body(F.col("body")))
@@ -111,13 +121,20 @@ def classified_meta(meta_df):
                     F.when(ok, series_info(F.col("_parsed"), F.col("series_id"))).alias("info")))
 
 
-def classified_obs(obs_df, keep_observations: bool = False):
+def classified_obs(obs_df, keep_observations: bool = False,
+                   columns=("response_id", "series_id", "fetched_at", "landed_at", "http_status",
+                            "error")):
     """Observation responses with ``status`` and ``n_items`` columns, and
-    (optionally) the parsed ``observations`` array of ok responses.
+    (optionally) the parsed ``observations`` array, null unless ok.
 
-    Keeps every input row (copies included) and drops the body.
+    Keeps every input row (copies included) and drops the body.  A table
+    that is already classified passes through.
     """
-    cols = [c for c in obs_df.columns if c != "body"]
+    if is_classified(obs_df):
+        if keep_observations and "observations" not in obs_df.columns:
+            raise ValueError("classified observation table lacks its observations")
+        return obs_df
+    cols = [c for c in columns if c in obs_df.columns]
     out = (obs_df
            .withColumn("_parsed", parse_obs_body(F.col("body")))
            .withColumn("status", obs_status(F.col("http_status"), F.col("body"), F.col("_parsed"))))

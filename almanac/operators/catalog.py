@@ -14,8 +14,7 @@ FIELDS = list(bodies.SERIES_INFO_FIELDS)
 def ok_metadata(meta: DataFrame) -> DataFrame:
     """Distinct ok metadata responses with the five fields and a packed
     ``(fetched_at, response_id)`` key."""
-    c = bodies.classified_meta(meta.select("response_id", "series_id", "fetched_at",
-                                           "http_status", "body"))
+    c = bodies.classified_meta(meta)
     # One row per distinct response; ``info`` is null unless ok.  Filtering
     # after the aggregate keeps the optimizer from re-running the parse.
     per = (c.groupBy("response_id", "series_id", "fetched_at")

@@ -106,8 +106,7 @@ def revision_summary(revisions: DataFrame) -> DataFrame:
 
 def fetch_stats(obs: DataFrame) -> DataFrame:
     """Per series: distinct ok observation responses and the latest ok fetch time."""
-    c = bodies.classified_obs(obs.select("response_id", "series_id", "fetched_at",
-                                         "http_status", "body"))
+    c = bodies.classified_obs(obs)
     ok = F.col("status") == "ok"
     return (c.groupBy("series_id")
             .agg(F.count_distinct(F.when(ok, F.col("response_id"))).alias("fetches"),

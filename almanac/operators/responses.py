@@ -27,10 +27,8 @@ def _kinded(meta: DataFrame, obs: DataFrame) -> DataFrame:
     """Both logs classified, with a ``kind`` column, body dropped."""
     shared = ["response_id", "series_id", "fetched_at", "landed_at", "http_status", "error",
               "status", "n_items"]
-    m = bodies.classified_meta(meta.select("response_id", "series_id", "fetched_at", "landed_at",
-                                           "http_status", "body", "error"))
-    o = bodies.classified_obs(obs.select("response_id", "series_id", "fetched_at", "landed_at",
-                                         "http_status", "body", "error"))
+    m = bodies.classified_meta(meta)
+    o = bodies.classified_obs(obs)
     return (m.select(F.lit("series").alias("kind"), *shared)
             .unionByName(o.select(F.lit("observations").alias("kind"), *shared)))
 
@@ -60,8 +58,7 @@ def quarantine_bad_payloads(meta: DataFrame, obs: DataFrame) -> DataFrame:
 
 def read_catalog(meta: DataFrame) -> DataFrame:
     """One metadata record per distinct ok metadata response (no winner chosen)."""
-    c = bodies.classified_meta(meta.select("response_id", "series_id", "fetched_at",
-                                           "http_status", "body"))
+    c = bodies.classified_meta(meta)
     per = (c.groupBy("response_id", "series_id", "fetched_at")
            .agg(F.max("info").alias("info")))
     return (per.filter(F.col("info").isNotNull())
@@ -76,8 +73,7 @@ def observation_lists(obs: DataFrame) -> DataFrame:
     Nothing is filtered here: consumers drop non-ok rows after an outer
     explode or inside aggregates, so the parse runs once per body.
     """
-    c = bodies.classified_obs(obs.select("response_id", "series_id", "fetched_at",
-                                         "http_status", "body"), keep_observations=True)
+    c = bodies.classified_obs(obs, keep_observations=True)
     return c.select("response_id", "series_id", "fetched_at", "observations")
 
 

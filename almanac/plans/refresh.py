@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanac.functions import keys
+from almanac.functions import bodies, keys
 from almanac.operators import catalog as cat, history as hist, responses
 from almanac.operators import series as ser, summaries as sm
 from almanac.operators import requests as rq
@@ -92,17 +92,22 @@ def daily_refresh_run(spark: SparkSession, inputs: dict[str, DataFrame], root: s
 
 
 def _write_stages(spark, inputs, attempt) -> dict[str, int]:
-    req, meta, obs = inputs["fetch_requests"], inputs["meta_responses"], inputs["obs_responses"]
-    posted, replies = inputs["summary_requests"], inputs["model_replies"]
+    req, posted, replies = (inputs["fetch_requests"], inputs["summary_requests"],
+                            inputs["model_replies"])
     counts = {}
 
-    def land(stage, df):
+    def land(stage, df, counted=True):
         path = os.path.join(attempt, stage)
         storage.write_table(df, path)
         written = spark.read.parquet(path)
-        counts[stage] = written.count()
+        if counted:
+            counts[stage] = written.count()
         return written
 
+    # Bodies are parsed once per run: every stage reads the classified logs.
+    meta = land("_parsed_meta", bodies.classified_meta(inputs["meta_responses"]), counted=False)
+    obs = land("_parsed_obs", bodies.classified_obs(inputs["obs_responses"], keep_observations=True),
+               counted=False)
     catalog = land("catalog", cat.ingest_catalog(meta))
     land("quarantine", responses.quarantine_bad_payloads(meta, obs))
     history = land("history", hist.merge_observation_history(obs))
