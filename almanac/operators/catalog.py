@@ -15,13 +15,13 @@ def ok_metadata(meta: DataFrame) -> DataFrame:
     """Distinct ok metadata responses with the five fields and a packed
     ``(fetched_at, response_id)`` key."""
     c = bodies.classified_meta(meta)
-    # One row per distinct response; ``info`` is null unless ok.  Filtering
-    # after the aggregate keeps the optimizer from re-running the parse.
-    per = (c.groupBy("response_id", "series_id", "fetched_at")
-           .agg(F.max("info").alias("info")))
-    return (per.filter(F.col("info").isNotNull())
-            .select("response_id", "series_id", "fetched_at",
-                    *[F.col("info")[f].alias(f) for f in FIELDS])
+    # One row per distinct response (copies are identical rows, so grouping
+    # on all fields is a hash-aggregated dedupe).  The ok flag is an
+    # aggregate output, so filtering on it cannot be pushed below the parse.
+    per = (c.groupBy("response_id", "series_id", "fetched_at",
+                     *[F.col("info")[f].alias(f) for f in FIELDS])
+           .agg(F.max((F.col("status") == "ok").cast("int")).alias("_ok")))
+    return (per.filter(F.col("_ok") == 1).drop("_ok")
             .withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id"))))
 
 

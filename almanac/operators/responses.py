@@ -59,11 +59,10 @@ def quarantine_bad_payloads(meta: DataFrame, obs: DataFrame) -> DataFrame:
 def read_catalog(meta: DataFrame) -> DataFrame:
     """One metadata record per distinct ok metadata response (no winner chosen)."""
     c = bodies.classified_meta(meta)
-    per = (c.groupBy("response_id", "series_id", "fetched_at")
-           .agg(F.max("info").alias("info")))
-    return (per.filter(F.col("info").isNotNull())
-            .select("response_id", "series_id", "fetched_at",
-                    *[F.col("info")[f].alias(f) for f in bodies.SERIES_INFO_FIELDS]))
+    fields = [F.col("info")[f].alias(f) for f in bodies.SERIES_INFO_FIELDS]
+    per = (c.groupBy("response_id", "series_id", "fetched_at", *fields)
+           .agg(F.max((F.col("status") == "ok").cast("int")).alias("_ok")))
+    return per.filter(F.col("_ok") == 1).drop("_ok")
 
 
 def observation_lists(obs: DataFrame) -> DataFrame:
