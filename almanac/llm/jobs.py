@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from almanac.llm.decontaminate import find_benchmark_text
+from almanac.llm.main_text import extract_main_text, train_labeller
 from almanac.llm.mixing import mix_sources
+from almanac.llm.quality import score_quality, train_quality
 from almanac.llm.token_files import read_token_files, write_token_files
 from almanac.session import ship_library, state_folder
 from almanac.sources.landed import table_path
@@ -41,3 +43,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from labels outside the held-out fold."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scored = score_quality(docs, train_quality(docs, labels)).select("row.doc_id", "score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = extract_main_text(pages, train_labeller(pages))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
