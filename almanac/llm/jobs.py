@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from almanac.llm.decontaminate import find_benchmark_text
+from almanac.llm.jaccard import link_similar
 from almanac.llm.main_text import extract_main_text, train_labeller
 from almanac.llm.mixing import mix_sources
+from almanac.llm.neighbours import nearest
 from almanac.llm.quality import score_quality, train_quality
+from almanac.llm.suffix_tree import score_texts
 from almanac.llm.token_files import read_token_files, write_token_files
-from almanac.session import ship_library, state_folder
+from almanac.session import state_folder
 from almanac.sources.landed import table_path
 
 
@@ -28,7 +31,6 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into sequence files and report what the files hold."""
-    ship_library(spark)
     target = state_folder(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), target,
                       os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -60,3 +62,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     found = extract_main_text(pages, train_labeller(pages))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned outside the held-out fold."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(_table(spark, folder, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are 75 % alike."""
+    return link_similar(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from almanac.llm.texts import SPACES, packed, text_blocks, words
+from almanac.llm.texts import packed, text_blocks, word_spans, words
 from almanac.session import ship_library
 
 PASSAGE_WORDS = 64
@@ -42,12 +42,10 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         return out, begin
     row = np.repeat(np.arange(len(counts)), counts)
     passage = begin[row] + (np.arange(len(hashes)) - first[row]) // PASSAGE_WORDS
-    inside = ~SPACES[data]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    starts[edges] = inside[edges]
-    of_byte = passage[np.maximum(np.cumsum(starts) - 1, 0)]
+    # A byte belongs to the passage of the last word begun.
+    begun = np.zeros(len(data), np.int64)
+    begun[word_spans(data, offsets)[0]] = 1
+    of_byte = passage[np.maximum(np.cumsum(begun) - 1, 0)]
     kinds = _CLASSES[data].astype(np.int64)
     pairs = kinds[:-1] * 16 + kinds[1:]
     n = np.bincount(of_byte[:-1] * _PAIRS + pairs, minlength=len(out) * _PAIRS).reshape(-1, _PAIRS)

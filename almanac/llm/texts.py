@@ -81,27 +81,32 @@ def powers(n: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACES
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word in order, and where each row's words
+    begin (one more entry than rows)."""
+    inside = np.concatenate([[False], ~ends_word[LOWER[data]], [False]])
+    # A row's first byte begins a word even if the row before ends in one.
+    row = np.zeros(len(data) + 1, bool)
+    row[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | row))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | row))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def words(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACES
           ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words in order, and where each row's begin
-    (one more entry than rows).  No hash is 0."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    low = LOWER[data]
-    inside = ~ends_word[low]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
+    """Hashes of all lower-cased words in order, and where each row's begin.
+    No hash is 0."""
+    starts, ends, first = word_spans(data, offsets, ends_word)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    place = np.arange(len(data)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
-    place *= inside
-    codes = _BYTE_CODES[low] * powers(int(place.max()) + 1)[place]
-    codes *= inside
-    hashes = mix(np.add.reduceat(codes, starts)) | _U(1)
-    return hashes, np.searchsorted(starts, offsets)
+        return np.zeros(0, np.uint64), first
+    lengths = ends - starts
+    before = np.cumsum(lengths) - lengths
+    place = np.arange(before[-1] + lengths[-1]) - np.repeat(before, lengths)
+    codes = _BYTE_CODES[LOWER[data[place + np.repeat(starts, lengths)]]]
+    codes *= powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(codes, before)) | _U(1), first
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int

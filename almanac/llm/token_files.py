@@ -24,6 +24,8 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from almanac.session import ship_library
+
 BATCH_ROWS = 64
 _CACHED = 300_000
 _MANIFEST = "part int, tokens_file string, index_file string, tokens long, documents long"
@@ -80,6 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, length:
     """
     from tokenizers import Tokenizer
 
+    ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
@@ -183,6 +186,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder as its files hold it: ``doc_id``, ``start``
     (ids before it in the whole stream), ``n_tokens`` and ``ids_crc32`` (of its
     ids as little-endian unsigned 32-bit integers)."""
+    ship_library(spark)
     order = Window.orderBy("part")
     files = (spark.read.schema(_MANIFEST).parquet(os.path.join(folder, "manifest"))
              .withColumn("before", F.sum("tokens").over(order) - F.col("tokens")))
