@@ -12,6 +12,7 @@ from almanac.llm.main_text import extract_main_text, train_labeller
 from almanac.llm.mixing import mix_sources
 from almanac.llm.neighbours import nearest
 from almanac.llm.quality import score_quality, train_quality
+from almanac.llm.repeats import remove_repeats
 from almanac.llm.suffix_tree import score_texts
 from almanac.llm.token_files import read_token_files, write_token_files
 from almanac.session import state_folder
@@ -81,3 +82,11 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are 75 % alike."""
     return link_similar(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return cut.select("row.doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
