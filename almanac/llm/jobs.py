@@ -11,6 +11,7 @@ from almanac.llm.jaccard import link_similar
 from almanac.llm.main_text import extract_main_text, train_labeller
 from almanac.llm.mixing import mix_sources
 from almanac.llm.neighbours import nearest
+from almanac.llm.passages import similar_passages
 from almanac.llm.quality import score_quality, train_quality
 from almanac.llm.repeats import remove_repeats
 from almanac.llm.suffix_tree import score_texts
@@ -90,3 +91,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     return cut.select("row.doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that nearly stand in another document."""
+    return similar_passages(_table(spark, folder, "documents").select("doc_id", "text"))
