@@ -16,6 +16,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from almanac.session import ship_library
 
 BATCH_ROWS = 64
-_CACHED = 300_000
+_CACHED = 600_000  # pieces whose ids a Python worker remembers
+_SIGNS = ".,;:!?#%&*$|()"
 _MANIFEST = "part int, tokens_file string, index_file string, tokens long, documents long"
 _INDEX = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("count", pa.int64())])
-_caches: dict[int, dict[str, bytes]] = {}
+_caches: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -43,33 +45,49 @@ def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
 class Encoder:
     """Encodes whole texts with a byte-level BPE tokenizer, piece by piece.
 
-    The tokenizer never joins text across a space that a non-space follows, so
-    texts are cut there and every distinct piece is encoded once.
+    The tokenizer never joins text across a space that a non-space follows, nor
+    a letter or digit with the signs after it (but for the apostrophe), so texts
+    are cut there and every distinct piece is encoded once.
     """
 
     def __init__(self, tokenizer_json: str, dtype: np.dtype) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = dtype
-        self.known = _caches.setdefault(hash(tokenizer_json), {})
+        self.kind = {2: "H", 4: "I"}[dtype.itemsize]
+        # Pieces after a space, as texts hold them, and pieces as they are.
+        self.known, self.bare = _caches.setdefault(hash(tokenizer_json), ({}, {}))
 
     def encode(self, text: str) -> bytes:
         if re.search(r" \s", text):
-            pieces = re.split(r" (?=\S)", text)
+            head, *pieces = re.split(r" (?=\S)", text)
         else:
-            pieces = text.split(" ")
-        head, known = pieces[0], self.known
-        new = [p for p in {*pieces[1:]} if p not in known]
-        if new:
-            if len(known) > _CACHED:
-                known.clear()
-                new = list({*pieces[1:]})
-            for piece, got in zip(new, self.tokenizer.encode_batch(
-                    [" " + p for p in new], add_special_tokens=False)):
-                known[piece] = np.array(got.ids, self.dtype).tobytes()
-        start = np.array(self.tokenizer.encode(head, add_special_tokens=False).ids, self.dtype)
-        return start.tobytes() + b"".join(map(known.__getitem__, pieces[1:]))
+            head, *pieces = text.split(" ")
+        if head not in self.bare:
+            self.learn({head})
+        start = self.bare[head]
+        try:
+            return start + b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:
+            pass
+        if len(self.known) > _CACHED:
+            self.known.clear()
+        if len(self.bare) > _CACHED:
+            self.bare.clear()
+        cuts = {}
+        for piece in {*pieces}:
+            if piece not in self.known:
+                stem = piece.rstrip(_SIGNS)
+                cuts[piece] = (" " + stem, piece[len(stem):]) if stem and stem[-1].isalnum() else (" " + piece, "")
+        self.learn({part for cut in cuts.values() for part in cut})
+        for piece, (stem, signs) in cuts.items():
+            self.known[piece] = self.bare[stem] + self.bare[signs]
+        return start + b"".join(map(self.known.__getitem__, pieces))
+
+    def learn(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self.bare]
+        for piece, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.bare[piece] = array(self.kind, got.ids).tobytes()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, length: int = 2048,
