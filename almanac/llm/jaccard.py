@@ -200,14 +200,17 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
 
     apart = _label(postings, labels)
     mixed = apart.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    apart = store(apart.join(mixed.select("gram"), "gram"), "still-apart")
+    heads = profiles.select(F.col("set_id").alias("of"), F.slice("grams", F.lit(1), F.col("prefix")).alias("head"))
+    apart = store(apart.join(mixed.select("gram"), "gram").join(heads, F.col("set_id") == F.col("of")).drop("of"), "still-apart")
     x, y = apart.alias("x"), apart.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     pairs = (x.join(y, F.col("x.gram") == F.col("y.gram")).where(
         (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.label") != F.col("y.label"))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ((100 + percent) * F.least("x.left", "y.left") >= percent * sizes))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
+        & ((100 + percent) * F.least("x.left", "y.left") >= percent * sizes)
+        # Each pair comes from its first common shingle alone.
+        & (F.element_at(F.array_intersect("x.head", "y.head"), 1) == F.col("x.gram")))
+        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
     labels = components(_linked(pairs, profiles, percent).unionAll(links))
 
     labelled = members.join(labels, F.col("set_id") == F.col("node"), "left").select(
