@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CORRUPT = "_corrupt"
-_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 SERIES_INFO_FIELDS = ("id", "title", "units", "frequency", "seasonal_adjustment")
 
@@ -40,11 +40,18 @@ def status_name(code: Column) -> Column:
     return F.create_map(*[F.lit(x) for kv in STATUS_CODES.items() for x in kv[::-1]])[code]
 
 
+def is_one_object(text: Column) -> Column:
+    """True for exactly one JSON object with nothing after it."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.startswith(F.ltrim(F.get(listed, 0)), F.lit("{")), F.lit(False))
+
+
 def _is_object(body: Column, parsed: Column) -> Column:
     # Valid parses are objects; a flagged row may still be an object whose
     # fields have unexpected types, which json_object_keys tells apart.
     return (parsed.isNotNull()
-            & (parsed[_CORRUPT].isNull() | F.json_object_keys(body).isNotNull()))
+            & (parsed[_CORRUPT].isNull() | is_one_object(body)))
 
 
 def _http_ok(status: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions import values
+from almanac.functions import bodies, values
 
 # Fixed prompt text for series documents, line by line.
 SERIES_HEADER = "Please provide a clear and concise summary of the following economic data:"
@@ -31,7 +31,7 @@ _POSTED_OBS_SCHEMA = "array<struct<date:string,value:string>>"
 def route_of(data: Column) -> Column:
     """'series' for a JSON object with both series_info and observations
     keys, 'generic' for any other object, 'invalid' for anything else."""
-    keys = F.json_object_keys(data)
+    keys = F.when(bodies.is_one_object(data), F.json_object_keys(data))
     return (F.when(keys.isNull(), F.lit("invalid"))
             .when(F.array_contains(keys, "series_info") & F.array_contains(keys, "observations"),
                   F.lit("series"))

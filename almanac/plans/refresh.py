@@ -147,35 +147,51 @@ def batch_delta(batch: DataFrame) -> DataFrame:
                  F.count("*").alias("fetch_count")))
 
 
+def _committed(spark: SparkSession, batch_dir: str) -> dict[str, dt.datetime]:
+    """Committed attempts of one period, with the landing time each reached."""
+    found = {}
+    for attempt in storage.child_dirs(spark, batch_dir):
+        marker = storage.read_marker(spark, os.path.join(batch_dir, attempt, _BATCH_MARKER))
+        if marker is not None:
+            found[os.path.join(batch_dir, attempt)] = dt.datetime.fromisoformat(marker["reached"])
+    return found
+
+
 def apply_batches(spark: SparkSession, obs: DataFrame, state: str,
                   boundaries: list[dt.datetime], stop_after: int | None = None,
                   interrupt_batch: int | None = None) -> int:
     """Merge landing-time batches ``[b[i], b[i+1])`` into the history state.
 
-    Batches already committed are skipped, so a restart resumes after the
-    last committed batch; each batch's delta is written to a fresh attempt
-    folder and committed by a marker written last, so a batch stopped
-    midway leaves nothing that is read.  ``stop_after`` stops after that
+    Every commit records the landing time it reached, so a restart resumes
+    after the last committed batch, and rows that have landed in a period
+    since are merged by the next call; each delta is written to a fresh
+    attempt folder and committed by a marker written last, so a batch
+    stopped midway leaves nothing that is read.  ``stop_after`` stops after that
     many batches of this call; ``interrupt_batch`` writes that batch's
     delta without committing it, then stops (as a crash would).  Returns
     the number of batches committed by this call.
     """
     applied = 0
     for i in range(len(boundaries) - 1):
-        batch_dir = os.path.join(state, "batches", f"batch={i:06d}")
-        if _committed_attempt(spark, batch_dir, _BATCH_MARKER) is not None:
-            continue
+        batch_dir = os.path.join(state, "batches", f"from={boundaries[i]:%Y-%m-%d}")
+        done = _committed(spark, batch_dir)
         if stop_after is not None and applied >= stop_after:
             break
         rows = obs.filter((F.col("landed_at") >= keys.ntz_literal(boundaries[i]))
                           & (F.col("landed_at") < keys.ntz_literal(boundaries[i + 1])))
+        if done:
+            rows = rows.filter(F.col("landed_at") > keys.ntz_literal(max(done.values())))
+        reached = rows.agg(F.max("landed_at")).first()[0]
+        if reached is None:
+            continue
+        rows = rows.filter(F.col("landed_at") <= keys.ntz_literal(reached))
         attempt = os.path.join(batch_dir, f"attempt-{uuid.uuid4().hex[:12]}")
         storage.write_table(batch_delta(rows), os.path.join(attempt, "delta"))
         if interrupt_batch is not None and i == interrupt_batch:
             return applied
         storage.write_marker(spark, os.path.join(attempt, _BATCH_MARKER),
-                             {"batch": i, "from": str(boundaries[i]),
-                              "to": str(boundaries[i + 1])})
+                             {"from": str(boundaries[i]), "to": str(boundaries[i + 1]),
+                              "reached": reached.isoformat()})
         applied += 1
     return applied
 
@@ -185,9 +201,7 @@ def history_from_state(spark: SparkSession, state: str) -> DataFrame:
     key wins, counts add up; each response lives in exactly one batch)."""
     paths = []
     for b in storage.child_dirs(spark, os.path.join(state, "batches")):
-        done = _committed_attempt(spark, os.path.join(state, "batches", b), _BATCH_MARKER)
-        if done is not None:
-            paths.append(os.path.join(done, "delta"))
+        paths += [os.path.join(a, "delta") for a in _committed(spark, os.path.join(state, "batches", b))]
     if not paths:
         return spark.createDataFrame([], ", ".join([
             "series_id string", "obs_date date", "value double", "fetched_at timestamp_ntz",

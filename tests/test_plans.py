@@ -65,3 +65,13 @@ def test_daily_refresh_checks_schemas_before_writing(spark, scratch):
     inputs["fetch_requests"] = inputs["fetch_requests"].withColumn("elapsed_s", F.lit("x"))
     with pytest.raises(refresh.InputSchemaError):
         refresh.daily_refresh_run(spark, inputs, root)
+
+
+def test_rows_landing_later_in_a_merged_period_are_kept(spark, scratch):
+    obs = landed.obs_responses(spark, _folder("odd"))
+    state = os.path.join(scratch, "state")
+    early = obs.filter("landed_at < timestamp_ntz'2026-05-15 00:00:00'")
+    refresh.apply_batches(spark, early, state, refresh.month_boundaries(early))
+    refresh.apply_batches(spark, obs, state, refresh.month_boundaries(obs))
+    got = refresh.history_from_state(spark, state)
+    assert sorted(got.collect()) == sorted(history.merge_observation_history(obs).collect())
