@@ -8,9 +8,10 @@ several sets hold go further, and a set with too few of those can link to
 nothing and is done.
 
 Sets that share a prefix shingle are first compared with one leader of that
-shingle, which joins groups of near copies without forming all their pairs.  Only
-pairs that are still apart are then formed, filtered by length, position and an
-upper bound of the overlap, and verified once each.
+shingle, which joins groups of near copies without forming all their pairs.  Then
+only sets outside a shingle's largest group meet its other sets; these pairs are
+filtered by length, position and an upper bound of the overlap, and verified once
+each.
 """
 
 from __future__ import annotations
@@ -184,27 +185,25 @@ def link_similar(docs: DataFrame, percent: int = 75, width: int = 5, key: str =
             lambda c: F.size(F.filter(classes, lambda g: g == c)).cast("long"))), "set-profiles")
     postings = store(profiles.select(
         "set_id", "size", F.size("grams").alias("others"), F.posexplode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("pos", "gram"))
-        .select("gram", "set_id", "size", (F.col("others") - F.col("pos")).alias("left")), "prefixes")
+        .select("gram", "set_id", "size", (F.col("others") - F.col("pos")).alias("left"),
+                (1 - F.col("others") / F.col("size")).alias("own")), "prefixes")
 
+    # First the most typical set leads, the one with the fewest shingles of its
+    # own; then each shingle has a leader of its own, so that a set meets many.
     links, labels = None, None
-    for turn in range(2):
-        leader = F.min_by("set_id", F.xxhash64("set_id", F.lit(turn)))
-        apart = _label(postings, labels)
-        leaders = (apart.groupBy("gram").agg(leader.alias("b"), F.min("label").alias("low"), F.max("label").alias("high"))
-                   .where("low != high").select("gram", "b"))
-        pairs = apart.join(leaders, "gram").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
+    for rank in (F.col("own") + F.xxhash64("set_id") / 2.0 ** 90, F.xxhash64("set_id", "gram").cast("double")):
+        apart = _outside(_label(postings, labels), rank)
+        pairs = apart.where("outside").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
         found = _linked(pairs, profiles, percent)
         links = found if links is None else found.unionAll(links)
         labels = components(links)
         links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
 
-    apart = _label(postings, labels)
-    mixed = apart.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    apart = store(apart.join(mixed.select("gram"), "gram"), "still-apart")
-    x, y = apart.alias("x"), apart.alias("y")
+    apart = store(_outside(_label(postings, labels), F.col("own")), "still-apart")
+    x, y = apart.where("outside").alias("x"), apart.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     pairs = (x.join(y, F.col("x.gram") == F.col("y.gram")).where(
-        (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.label") != F.col("y.label"))
+        (F.col("x.label") != F.col("y.label")) & (~F.col("y.outside") | (F.col("x.set_id") < F.col("y.set_id")))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
         & ((100 + percent) * F.least("x.left", "y.left") >= percent * sizes))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
@@ -224,6 +223,18 @@ def _label(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
             .withColumn("label", F.coalesce("label", "set_id")).drop("node"))
 
 
+def _outside(apart: DataFrame, rank: Column) -> DataFrame:
+    """Rows of shingles that sets of several labels hold, each with the shingle's
+    ``leader``, the lowest ``rank`` in its most frequent label, and whether the row
+    is ``outside`` that label."""
+    groups = apart.groupBy("gram", "label").agg(
+        F.count("*").alias("n"), F.min_by("set_id", rank).alias("leader"), F.min(rank).alias("rank"))
+    mains = (groups.groupBy("gram").agg(F.max_by(F.struct("label", "leader"), F.struct("n", -F.col("rank"), "label")).alias("main"),
+                                        F.count("*").alias("labels"))
+             .where("labels > 1").select("gram", F.col("main.label").alias("main"), F.col("main.leader").alias("leader")))
+    return apart.join(mains, "gram").withColumn("outside", F.col("label") != F.col("main")).drop("main")
+
+
 def keep_one_of_each(docs: DataFrame, percent: int = 75, key: str = "doc_id") -> DataFrame:
     """The documents without those that are linked to one of a smaller id.  Rows
     that share an id stay or go together; rows with a null id stay."""
