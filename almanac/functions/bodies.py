@@ -66,6 +66,17 @@ def parse_obs_body(body: Column) -> Column:
     return F.from_json(body, OBS_BODY_SCHEMA, _OPTIONS)
 
 
+def observation_list(body: Column, parsed: Column) -> Column:
+    """The ``observations`` array of a parsed body, null if it has none.
+
+    A list may hold elements that are not objects; they count as elements
+    without date and value.  Only bodies flagged for that are parsed again.
+    """
+    elements = F.from_json(body, "observations array<string>", {"allowSingleQuotes": "false"})["observations"]
+    return (F.when(parsed[_CORRUPT].isNull(), parsed["observations"])
+            .when(is_one_object(body), F.transform(elements, lambda e: F.from_json(e, "date string, value string"))))
+
+
 def _length(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
@@ -79,11 +90,10 @@ def meta_status(http_status: Column, body: Column, parsed: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def obs_status(http_status: Column, body: Column, parsed: Column) -> Column:
+def obs_status(http_status: Column, observations: Column) -> Column:
     """ok / upstream_error / bad_payload for an observation response."""
     return (F.when(~_http_ok(http_status), F.lit("upstream_error"))
-            .when(parsed.isNull() | parsed[_CORRUPT].isNotNull()
-                  | parsed["observations"].isNull(), F.lit("bad_payload"))
+            .when(observations.isNull(), F.lit("bad_payload"))
             .otherwise(F.lit("ok")))
 
 
@@ -144,10 +154,10 @@ def classified_obs(obs_df, keep_observations: bool = False,
     cols = [c for c in columns if c in obs_df.columns]
     out = (obs_df
            .withColumn("_parsed", parse_obs_body(F.col("body")))
-           .withColumn("status", obs_status(F.col("http_status"), F.col("body"), F.col("_parsed"))))
-    extra = [F.when(F.col("status") == "ok", F.size(F.col("_parsed.observations")))
+           .withColumn("_list", observation_list(F.col("body"), F.col("_parsed")))
+           .withColumn("status", obs_status(F.col("http_status"), F.col("_list"))))
+    extra = [F.when(F.col("status") == "ok", F.size("_list"))
              .cast("int").alias("n_items")]
     if keep_observations:
-        extra.append(F.when(F.col("status") == "ok", F.col("_parsed.observations"))
-                     .alias("observations"))
+        extra.append(F.when(F.col("status") == "ok", F.col("_list")).alias("observations"))
     return out.select(*cols, "status", *extra)

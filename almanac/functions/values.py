@@ -76,6 +76,15 @@ def _shortest_digits(x: Column) -> Column:
     return _let(chosen, split)
 
 
+def _fixed(digits: Column, exp10: Column, whole_end: str) -> Column:
+    """Digits in fixed notation; whole numbers end in ``whole_end``."""
+    n = F.length(digits)
+    return (F.when(exp10 < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
+            .when(n <= exp10 + 1, F.concat(digits, F.repeat(F.lit("0"), exp10 + 1 - n), F.lit(whole_end)))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), exp10 + 1), F.lit("."),
+                                F.substring(digits, exp10 + 2, n))))
+
+
 def shortest_repr(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, in Python's float style.
 
@@ -85,11 +94,7 @@ def shortest_repr(x: Column) -> Column:
     def render(p):
         digits, exp10 = p["d"], p["e"]
         n = F.length(digits)
-        rest = F.substring(digits, exp10 + 2, F.greatest(n, F.lit(1)))
-        fixed = (
-            F.when(exp10 < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
-            .when(n <= exp10 + 1, F.concat(digits, F.repeat(F.lit("0"), exp10 + 1 - n), F.lit(".0")))
-            .otherwise(F.concat(F.substring(digits, 1, exp10 + 1), F.lit("."), rest)))
+        fixed = _fixed(digits, exp10, ".0")
         sci = F.concat(
             F.substring(digits, 1, 1),
             F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, n))).otherwise(F.lit("")),
@@ -107,43 +112,50 @@ def shortest_repr(x: Column) -> Column:
             .otherwise(F.concat(sign, _let(_shortest_digits(x), render))))
 
 
+# Below this, the whole part of a double fits a bigint.
+_BIGINT_DOUBLES = 9.0e18
+
+
 def round3_half_away(x: Column) -> Column:
     """Exact value of a double rounded to 3 decimals, halves away from zero,
-    as decimal(38,3).
+    as decimal(38,3); null from 9e18 upwards, where doubles are whole numbers.
 
-    ``x * 1000`` is split into its rounded product and exact error
-    (Dekker's two-product), so ties are decided on the exact binary value
-    rather than on its shortest decimal spelling.
+    The whole part is split off first, which is exact.  The fraction times
+    1000 is then split into its rounded product and exact error (Dekker's
+    two-product), so ties are decided on the exact binary value rather than
+    on its shortest decimal spelling.
     """
-    a = F.abs(x)
-    p = a * F.lit(1000.0)
-    c = a * F.lit(134217729.0)
-    a_hi = c - (c - a)
-    a_lo = a - a_hi
-    err = (a_hi * F.lit(1000.0) - p) + a_lo * F.lit(1000.0)
-    whole = F.floor(p)
-    frac = p - whole
+    a = F.when(F.abs(x) < _BIGINT_DOUBLES, F.abs(x))
+    whole = F.floor(a)
+    f = a - whole.cast("double")
+    p = f * F.lit(1000.0)
+    c = f * F.lit(134217729.0)
+    f_hi = c - (c - f)
+    err = (f_hi * F.lit(1000.0) - p) + (f - f_hi) * F.lit(1000.0)
+    frac = p - F.floor(p)
     up = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
-    units = (whole + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("decimal(38,0)")
-    exact = (units / F.lit(1000)).cast("decimal(38,3)")
-    # Beyond 2**52 / 1000 doubles have no sub-thousandth bits to decide ties.
-    coarse = F.round(a.cast("decimal(38,6)"), 3).cast("decimal(38,3)")
-    magnitude = F.when(a < F.lit(4.5e12), exact).otherwise(coarse)
+    units = F.floor(p) + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    magnitude = (whole.cast("decimal(20,0)")
+                 + (units.cast("decimal(5,0)") * F.lit("0.001").cast("decimal(4,3)"))).cast("decimal(38,3)")
     return F.when(x < 0, -magnitude).otherwise(magnitude)
 
 
 def en_us_number(x: Column) -> Column:
-    """en-US display text with at most three decimals, or 'N/A' for null."""
-    r = round3_half_away(x)
-    text = F.call_function("format_number", F.abs(r), F.lit("#,##0.###"))
+    """en-US display text with at most three decimals, or 'N/A' for null.
+    From 9e18 upwards the digits are those that identify the double, then zeros."""
+    def text(number: Column) -> Column:
+        return F.call_function("format_number", F.abs(number), F.lit("#,##0.###"))
+
+    shown = F.when(F.abs(x) < _BIGINT_DOUBLES, text(round3_half_away(x))).otherwise(text(x))
     return (F.when(x.isNull(), F.lit("N/A"))
-            .when(x < 0, F.concat(F.lit("-"), text))
-            .otherwise(text))
+            .when(x < 0, F.concat(F.lit("-"), shown))
+            .otherwise(shown))
 
 
-def plain_decimal(x: Column, scale: int = 6) -> Column:
-    """A double as plain decimal text, rounded to ``scale`` places, no
-    exponent and no trailing zeros."""
-    text = F.round(x, scale).cast(f"decimal(38,{scale})").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
-    return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+def plain_decimal(x: Column) -> Column:
+    """A double in full as plain decimal text: the shortest digits that read
+    back as the same double, no exponent and no trailing zeros."""
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    return (F.when(x == 0, F.lit("0"))
+            .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x.cast("string"))
+            .when(x.isNotNull(), F.concat(sign, _let(_shortest_digits(x), lambda p: _fixed(p["d"], p["e"], "")))))

@@ -127,6 +127,13 @@ def test_packed_keys_order_and_round_trip(spark):
 
 
 def test_plain_decimal(spark):
-    df = _col(spark, [400.0, -18.789000000000215, 0.1, 1e-9, None], "double")
+    df = _col(spark, [400.0, -18.789000000000215, 0.1, 1e-9, 1e33, -0.0, None], "double")
     got = [r.s for r in df.orderBy("i").select(values.plain_decimal(F.col("v")).alias("s")).collect()]
-    assert got == ["400", "-18.789", "0.1", "0", None]
+    assert got == ["400", "-18.789000000000215", "0.1", "0.000000001", "1" + "0" * 33, "0", None]
+
+
+def test_display_numbers_of_any_size(spark):
+    df = _col(spark, [9000000000000.0625, -4500000000000.5, 2.0 ** 60, 1e33, 1e300, 0.0625, -1.9996], "double")
+    got = [r.s for r in df.orderBy("i").select(values.en_us_number(F.col("v")).alias("s")).collect()]
+    assert got == ["9,000,000,000,000.063", "-4,500,000,000,000.5", f"{2 ** 60:,}", f"{10 ** 33:,}",
+                   f"{10 ** 300:,}", "0.063", "-2"]

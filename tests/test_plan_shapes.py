@@ -31,7 +31,10 @@ def test_no_python_in_jobs(spark, name):
                                   "junk_value_audit", "period_changes"])
 def test_observation_bodies_parsed_once(spark, name):
     plan = _plan(spark, name)
-    assert plan.count("from_json") == 1, name
+    assert plan.count("StructField(_corrupt") == 1, name
+    # Any other parse stands behind the flag of bodies that the first one could not read.
+    others = [line for line in plan.splitlines() if "from_json" in line and "StructField(_corrupt" not in line]
+    assert all(line.index("isnull(_parsed") < line.index("from_json") for line in others), name
 
 
 def test_history_merge_uses_hash_aggregation(spark):
