@@ -1,9 +1,9 @@
 """Observation lists and the merged observation history.
 
 The history is keyed by ``(series_id, obs_date)``, never by series alone:
-a hot series fetched thousands of times spreads over its dates, and every
-aggregate used (``max``, ``max_by`` on a packed key, ``count``) combines
-map-side, so repeated points collapse before the shuffle.
+a hot series fetched thousands of times spreads over its dates.  Points are
+first grouped by date and response, which removes copies and repeated dates,
+then by date alone.
 """
 
 from __future__ import annotations
