@@ -1,192 +1,252 @@
 """Language-model scores from a probabilistic suffix tree.
 
-Texts are sequences of symbols: the commonest words are symbols of their own, all
-others share one for each ending (a hash of their last two letters).  The next
-symbol depends on the longest suffix of the symbols before it that the tree has
-kept as a state.  A context of one or two symbols is kept if its next-symbol
-distribution diverges from that of the context one shorter by more than chance
-allows; distributions are smoothed towards the shorter context's.  A word that
-has no symbol of its own is then drawn from its ending's words, add-one smoothed.
-
-Counts are taken over the whole corpus.  The alphabet is fixed, so the tree has a
-fixed greatest size; the vocabulary has none and is matched with the texts by a
-shuffle, except for the commonest words.
+Texts are sequences of words with an end sign.  The next word depends on the longest
+suffix of the words before it that the tree has kept as a context.  A context of any
+length is kept if its next-word distribution diverges from that of the context one
+shorter by more than chance allows; distributions are smoothed towards the shorter
+context's, and words without context are add-one smoothed.
+
+Only wide contexts are made longer: those with a next word that is frequent enough,
+and rare enough among the others, for a part of its occurrences to diverge.  What a
+longer context counts is part of what the shorter one counts, so no context behind a
+narrow one can be kept, and none is lost.
+
+The tree is a table.  Each entry holds what it adds to the log probability of the
+next shorter context, so a text's score is the sum of the entries it meets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from almanac.llm.texts import LOWER, packed, store, text_blocks, word_spans, words
+from almanac.llm.texts import mix, store, text_blocks, words
 from almanac.session import ship_library
 
-OWN, ENDINGS = 512, 512  # symbols of single words, and of endings
-SYMBOLS = OWN + ENDINGS
-PAIRED = 64  # only the commonest symbols form contexts of two
-_END = 2  # the end sign's code; word hashes are odd
+_U = np.uint64
+_END, _START = 2, 4  # signs at a text's end and before its first word; word hashes are odd
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of all words with an end sign after each row's last, the ending of
-    each, and where each row's begin."""
-    starts, ends, first = word_spans(data, offsets)
-    codes = words(data, offsets)[0].view(np.int64)
-    last = LOWER[data[ends - 1]].astype(np.int64)
-    other = np.where(ends - starts > 1, LOWER[data[np.maximum(ends - 2, 0)]], 0)
-    ending = (last * 37 + other * 101) % ENDINGS
-    return np.insert(codes, first[1:], _END), np.insert(ending, first[1:], 0), first + np.arange(len(first))
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words with an end sign after each row's last, and where each
+    row's begin."""
+    codes, first = words(data, offsets)
+    return np.insert(codes, first[1:], _U(_END)), first + np.arange(len(first))
 
 
 def count_words(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
-    """``code``, ``ending`` and ``count`` (in documents where ``learn`` holds) of
-    every distinct word of those documents, end sign included."""
+    """``code`` and ``count`` (in documents where ``learn`` holds) of every
+    distinct word of those documents, end sign included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0), 8 << 20):
-                codes, endings, _ = _words(data, offsets)
-                codes, at, n = np.unique(codes, return_index=True, return_counts=True)
-                yield pa.record_batch([pa.array(codes), pa.array(endings[at]), pa.array(n)], ["code", "ending", "count"])
-
-    return (docs.where(learn).select(text).mapInArrow(count, "code long, ending long, count long")
-            .groupBy("code").agg(F.first("ending").alias("ending"), F.sum("count").alias("count")))
-
-
-class Alphabet:
-    """Symbols of words; the commonest first."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        self.order = np.argsort(codes)
-        self.codes = codes[self.order]
-
-    def read(self, codes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        if not len(self.codes):
-            return OWN + endings
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, self.order[at], OWN + endings)
-
-
-def contexts(symbols: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each, and the one before that.  A row begins as if after
-    two end signs."""
-    end = symbols[-1]
-    one = np.insert(symbols[:-1], 0, end)
-    two = np.insert(one[:-1], 0, end)
-    return one, np.where(np.insert(codes[:-1] == _END, 0, True), one, two)
-
-
-class SuffixTree:
-    """Log10 probabilities of a symbol after one symbol and after two."""
-
-    def __init__(self, one: np.ndarray, two: np.ndarray, prior: float = 20.0) -> None:
-        total = max(one.sum(), 1)
-        root = (one.sum(0) + 0.5) / (one.sum() + 0.5 * SYMBOLS)
-        after_one = self.grow(one, np.broadcast_to(root, one.shape), total, prior)
-        shorter = np.broadcast_to(after_one[None, :PAIRED], (PAIRED, PAIRED, SYMBOLS)).reshape(two.shape)
-        self.one = np.log10(after_one).astype(np.float32)
-        self.two = np.log10(self.grow(two, shorter, total, prior)).astype(np.float32)
-
-    @staticmethod
-    def grow(counts: np.ndarray, parent: np.ndarray, total: float, prior: float) -> np.ndarray:
-        sums = counts.sum(1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            diverged = np.where(counts > 0, counts * np.log(counts / sums / parent), 0).sum(1)
-        kept = diverged > 0.5 * np.log(total) * (counts > 0).sum(1)
-        return np.where(kept[:, None], (counts + prior * parent) / (sums + prior), parent)
-
-    def score(self, symbols: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        one, two = contexts(symbols, codes)
-        both = (one < PAIRED) & (two < PAIRED)
-        return np.where(both, self.two[np.where(both, two * PAIRED + one, 0), symbols], self.one[one, symbols])
+                codes, n = np.unique(_words(data, offsets)[0].view(np.int64), return_counts=True)
+                yield pa.record_batch([pa.array(codes), pa.array(n)], ["code", "count"])
+
+    return (docs.where(learn).select(text).mapInArrow(count, "code long, count long")
+            .groupBy("code").agg(F.sum("count").alias("count")))
+
+
+def _field(contexts: DataFrame, size: int) -> np.ndarray:
+    """2 ** ``size`` bits, those set that stand for the column ``context``.  Others
+    may share a bit, which costs work and changes no result."""
+    slot = f"shiftrightunsigned(context, {64 - size})"
+    rows = (contexts.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 as int)))").alias("bits")).toPandas())
+    out = np.zeros(1 << size - 6, np.int64)
+    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return out.view(np.uint64)
+
+
+def _in_field(field: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    slot = contexts >> _U(59 - len(field).bit_length())
+    return (field[slot >> _U(6)] >> (slot & _U(63)) & _U(1)).astype(bool)
+
+
+def grams(codes: np.ndarray, begin: np.ndarray, wide: np.ndarray, known: int
+          ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each context length: places of the next words, their contexts, and the
+    next words in the context one shorter.  Contexts of up to ``known`` words are
+    made longer only if they are ``wide``."""
+    at = np.arange(len(codes))
+    room = at - np.repeat(begin[:-1], np.diff(begin))
+    context, shorter, length = np.zeros(len(codes), np.uint64), codes, 0
+    while len(at):
+        length += 1
+        before = np.where(room >= length, codes[np.maximum(at - length, 0)], _U(_START))
+        context = mix(context * _U(0x9E3779B97F4A7C15) + before)
+        yield length, at, context, shorter
+        on = room >= length
+        if length <= known:
+            on &= _in_field(wide, context)
+        at, room, context, shorter = at[on], room[on], context[on], (shorter ^ context)[on]
+
+
+def _count(docs: DataFrame, learn: Column, text: str, found: Callable, columns: list[str]) -> DataFrame:
+    """How often ``found`` names each combination of ``columns``.  It gets words
+    and row bounds and yields one array for each column; the first tells the
+    combinations apart."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0), 8 << 20):
+                for own in found(*_words(data, offsets)):
+                    _, at, n = np.unique(own[0], return_index=True, return_counts=True)
+                    yield pa.record_batch([*(pa.array(x[at].view(np.int64)) for x in own), pa.array(n)], [*columns, "n"])
 
+    return (docs.where(learn).select(text).mapInArrow(count, ", ".join(f"{c} long" for c in [*columns, "n"]))
+            .groupBy(*columns).agg(F.sum("n").alias("n")))
 
-def grow_tree(docs: DataFrame, learn: Column, alphabet: Alphabet, text: str = "text") -> SuffixTree:
-    """Count contexts over all documents where ``learn`` holds."""
-    pairs = SYMBOLS * SYMBOLS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = np.zeros(pairs, np.int64), np.zeros(PAIRED * PAIRED * SYMBOLS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                codes, endings, _ = _words(data, offsets)
-                symbols = alphabet.read(codes, endings)
-                before, second = contexts(symbols, codes)
-                one += np.bincount(before * SYMBOLS + symbols, minlength=pairs)
-                both = (before < PAIRED) & (second < PAIRED)
-                two += np.bincount(((second * PAIRED + before) * SYMBOLS + symbols)[both], minlength=len(two))
-        for counts, shift in ((one, 0), (two, pairs)):
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array(seen + shift), pa.array(counts[seen])], ["gram", "n"])
-
-    rows = (docs.where(learn).select(text).mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(pairs + PAIRED * PAIRED * SYMBOLS)
-    counts[rows.gram.to_numpy(np.int64)] = rows.n.to_numpy()
-    return SuffixTree(counts[:pairs].reshape(SYMBOLS, SYMBOLS), counts[pairs:].reshape(-1, SYMBOLS))
-
-
-def score_texts(docs: DataFrame, learn: Column, text: str = "text", frequent: int = 1 << 16) -> DataFrame:
+def find_contexts(docs: DataFrame, learn: Column, vocabulary: DataFrame, n_all: int, size: int, text: str = "text"
+                  ) -> tuple[DataFrame, np.ndarray, int]:
+    """All kept contexts with their ``total``, the field (see ``_field``) of wide
+    contexts, and the length up to which it holds them."""
+    spark = docs.sparkSession
+    chance, n, total = 0.5 * log(max(n_all, 2)), F.col("n"), F.col("total")
+    last = vocabulary.select(F.col("code").alias("gram"), F.col("count").alias("n"), F.lit(n_all).alias("total"))
+    wide, known, kept = np.zeros(1 << size - 6, np.uint64), 0, []
+    while True:
+        # Each reading of the texts counts twice the lengths of the one before.
+        most = max(1, 2 * known)
+        shared = spark.sparkContext.broadcast((wide, known, most))
+
+        def found(codes: np.ndarray, begin: np.ndarray, shared=shared) -> Iterator[tuple[np.ndarray, ...]]:
+            wide, known, most = shared.value
+            for length, _, context, shorter in grams(codes, begin, wide, known):
+                if length > most:
+                    break
+                if length > known:
+                    yield context ^ shorter, context, shorter, np.full(len(context), length)
+
+        counts = store(_count(docs, learn, text, found, ["gram", "context", "shorter", "length"]), "context-counts")
+        shared.destroy()
+        sums = counts.groupBy("context").agg(F.sum("n").alias("total"))
+        counts = store(counts.join(sums, "context"), "context-totals")
+        last = last.unionAll(counts.select("gram", "n", "total"))
+        own = store(counts.join(last.select(F.col("gram").alias("shorter"), F.col("n").alias("shorter_n"),
+                                            F.col("total").alias("shorter_total")), "shorter")
+                    .groupBy("context", "total", "length").agg(
+                        (F.sum(n * F.log(n / total * F.col("shorter_total") / F.col("shorter_n"))) > chance * F.count("*")).alias("kept"),
+                        (F.max(n * F.log(total / n)) > chance).alias("wide")), "contexts")
+        kept.append(own.where("kept").select("context", "total"))
+        wide, known, last = wide | _field(own.where("wide"), size), most, counts.select("gram", "n", "total")
+        if (own.where("wide").agg(F.max("length")).head()[0] or 0) < most:
+            return reduce(DataFrame.unionAll, kept), wide, known
+
+
+def grow_tree(docs: DataFrame, learn: Column, vocabulary: DataFrame, n_all: int, n_distinct: int, text: str = "text",
+              prior: float = 20.0) -> tuple[DataFrame, np.ndarray, np.ndarray, int]:
+    """Entries of all kept contexts, the fields of wide and of kept contexts, and
+    the greatest length.
+
+    An entry's ``code`` is a next word in its context, or a context.  ``seen`` is
+    what the next word adds to the shorter context's log10 probability; in texts
+    that may hold next words not seen in training, the ``open`` values of context
+    and next word add up to the same."""
+    size = min(27, max(12, (8 * n_distinct).bit_length()))
+    contexts, wide, longest = find_contexts(docs, learn, vocabulary, n_all, size, text)
+    kept = _field(contexts, size)
+    shared = docs.sparkSession.sparkContext.broadcast((wide, kept))
+
+    def found(codes: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        wide, kept = shared.value
+        link, rank = codes.copy(), np.zeros(len(codes), np.int64)
+        for length, at, context, shorter in grams(codes, begin, wide, longest):
+            if length > longest:
+                break
+            on = _in_field(kept, context)
+            at, context, gram = at[on], context[on], (context ^ shorter)[on]
+            rank[at] += 1
+            yield gram, context, link[at], rank[at]
+            link[at] = gram
+
+    # Next words in kept contexts, each linked with the longest kept one that is shorter.
+    linked = store(_count(docs, learn, text, found, ["gram", "context", "link", "rank"])
+                   .join(contexts, "context", "left"), "linked-contexts")
+    shared.destroy()
+    last = vocabulary.select(F.col("code").alias("gram"), F.log10((F.col("count") + 1.0) / float(n_all + n_distinct + 1)).alias("p"))
+    levels = []
+    for rank in range(1, (linked.agg(F.max("rank")).head()[0] or 0) + 1):
+        p = F.log10((F.col("n") + prior * F.pow(F.lit(10.0), F.col("link_p"))) / (F.col("total") + prior))
+        last = store(linked.where(F.col("rank") == rank).join(
+            last.select(F.col("gram").alias("link"), F.col("p").alias("link_p")), "link").select(
+            "gram", "n", "total", "link_p", F.coalesce(p, "link_p").alias("p")), "context-chances")
+        levels.append(last.where("total is not null"))
+    less = F.log10(prior / (F.col("total") + prior))
+    adds = F.col("p") - F.col("link_p")
+    entries = contexts.select(F.col("context").alias("code"), F.col("total").alias("n"), F.lit(0.0).alias("seen"), less.alias("open"))
+    for level in levels:
+        entries = entries.unionAll(level.select("gram", "n", adds, adds - less))
+    return entries, wide, kept, longest
+
+
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", frequent: int = 1 << 18) -> DataFrame:
     """Each document as ``row`` with ``n_tokens`` (words and the end sign),
     ``n_known`` (of them, seen in training), ``train_tokens``, ``base_score`` (an
     add-one word-frequency model's log10 probability) and ``score`` (the suffix
     tree's).
 
     Null and empty texts are the end sign alone.  Repeated rows are scored each
-    on their own.  The ``frequent`` most common words are looked up in the tasks;
-    only the others are matched with the vocabulary by a shuffle.
+    on their own.  The ``frequent`` most common words and tree entries are looked
+    up in the tasks; only the others are matched with the texts by a shuffle.
     """
     spark = docs.sparkSession
     ship_library(spark)
     vocabulary = store(count_words(docs, learn, text), "vocabulary")
     n_all, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
-    top = vocabulary.orderBy(F.desc("count"), "code").limit(frequent).toPandas()
-    alphabet = Alphabet(top.code.to_numpy(np.int64)[:OWN])
-    tree = grow_tree(docs, learn, alphabet, text)
-
-    # Words of each ending that have no symbol of their own.
-    sizes = np.ones(SYMBOLS)
-    for row in vocabulary.groupBy("ending").agg((F.sum("count") + F.count("*")).alias("n")).collect():
-        sizes[OWN + row.ending] += row.n
-    np.subtract.at(sizes, OWN + top.ending.to_numpy(np.int64)[:OWN], top["count"].to_numpy()[:OWN] + 1)
-    sizes[:OWN] = 1
-    top = top.assign(own=np.arange(len(top)) < OWN).sort_values("code")
-    shared = spark.sparkContext.broadcast((
-        alphabet, tree, np.log10(sizes), top.code.to_numpy(np.int64), np.log10(top["count"].to_numpy() + 1.0),
-        top.own.to_numpy(bool)))
+    tree, wide, kept, longest = grow_tree(docs, learn, vocabulary, n_all, n_distinct, text)
+    table = store(vocabulary.select("code", F.col("count").alias("n"), F.log10(F.col("count") + 1.0).alias("base"),
+                                    F.lit(0.0).alias("seen"), F.lit(0.0).alias("open"), F.lit(1).alias("known"))
+                  .unionAll(tree.select("code", "n", F.lit(0.0), "seen", "open", F.lit(0))), "suffix-tree")
+    top = table.orderBy(F.desc("n"), "code").limit(frequent).toPandas().sort_values("code")
+    shared = spark.sparkContext.broadcast((wide, kept, top.code.to_numpy(np.int64),
+                                           top[["base", "seen", "open", "known"]].to_numpy(float)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, tree, sizes, common, counted, own = shared.value
+        wide, kept, common, values = shared.value
         for batch in batches:
-            row = batch.column("row")
+            row, learned = batch.column("row"), batch.column("learned").to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_blocks(row.field(text)):
-                codes, endings, begin = _words(data, offsets)
-                symbols = alphabet.read(codes, endings)
+                codes, begin = _words(data, offsets)
+                of = np.repeat(np.arange(end - first), np.diff(begin))
+                keys, owners = [codes], [of]
+                for length, at, context, shorter in grams(codes, begin, wide, longest):
+                    if length > longest:
+                        break
+                    on = _in_field(kept, context)
+                    fresh = on & ~learned[first:end][of[at]]
+                    keys += [(context ^ shorter)[on], context[fresh]]
+                    owners += [of[at[on]], of[at[fresh]]]
+                keys, owners = np.concatenate(keys).view(np.int64), np.concatenate(owners)
+                sums, here = np.zeros((4, end - first)), np.zeros(len(keys), bool)
                 if len(common):
-                    at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
-                    here = common[at] == codes
-                    base = np.where(here, counted[at], 0)
-                    within = np.where(own[at] & here, 0, base)
-                else:
-                    here, base, within = np.zeros(len(codes), bool), np.zeros(len(codes)), np.zeros(len(codes))
-                grown = tree.score(symbols, codes) + within - sizes[symbols]
-                sums = [pa.array(np.add.reduceat(x, begin[:-1]).astype(float)) for x in (base, grown, here.astype(float))]
-                places = np.concatenate([[0], np.cumsum(~here)])[begin].astype(np.int32)
-                yield pa.record_batch([row.slice(first, end - first), pa.array(np.diff(begin)), *sums,
-                                       pa.ListArray.from_arrays(pa.array(places), pa.array(codes[~here]))],
-                                      ["row", "n_tokens", "base", "tree", "known", "rare"])
-
-    rows = packed(docs)
+                    at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+                    here = common[at] == keys
+                    sums = np.array([np.bincount(owners[here], v[at[here]], end - first) for v in values.T])
+                rest = np.flatnonzero(~here)
+                rest = rest[np.argsort(owners[rest], kind="stable")]
+                places = np.searchsorted(owners[rest], np.arange(end - first + 1)).astype(np.int32)
+                base, seen, open_, known = sums
+                yield pa.record_batch([row.slice(first, end - first), pa.array(learned[first:end]), pa.array(np.diff(begin)), pa.array(base),
+                                       pa.array(np.where(learned[first:end], seen, open_)), pa.array(known),
+                                       pa.ListArray.from_arrays(pa.array(places), pa.array(keys[rest]))],
+                                      ["row", "learned", "n_tokens", "base", "tree", "known", "rare"])
+
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(learn, F.lit(False)).alias("learned"))
     parts = store(rows.mapInArrow(
-        score, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, base double, tree double, "
+        score, f"row {rows.schema['row'].dataType.simpleString()}, learned boolean, n_tokens long, base double, tree double, "
                "known double, rare array<long>").withColumn("id", F.monotonically_increasing_id()), "scored-texts")
-    rest = (parts.select("id", F.explode("rare").alias("code")).join(vocabulary, "code").groupBy("id")
-            .agg(F.sum(F.log10(F.col("count") + 1.0)).alias("more"), F.count("*").alias("more_known")))
-    more = F.coalesce("more", F.lit(0.0))
-    return parts.drop("rare").join(rest, "id", "left").select(
+    rest = (parts.select("id", "learned", F.explode("rare").alias("code")).join(table, "code").groupBy("id")
+            .agg(F.sum("base").alias("more"), F.sum("known").alias("more_known"),
+                 F.sum(F.when(F.col("learned"), F.col("seen")).otherwise(F.col("open"))).alias("more_tree")))
+    none = F.lit(0.0)
+    base = F.col("base") + F.coalesce("more", none) - F.col("n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))
+    return parts.drop("rare", "learned").join(rest, "id", "left").select(
         "row", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))).alias("base_score"),
-        (F.col("tree") + more).alias("score"))
+        F.lit(n_all).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("tree") + F.coalesce("more_tree", none)).alias("score"))
