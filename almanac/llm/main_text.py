@@ -102,7 +102,7 @@ def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
             names = [tag]
             if "=" in token["attributes"]:
                 for name in _NAMES.finditer(token["attributes"]):
-                    names += (name[2] or name[3] or name[4] or "").lower().split()[:8]
+                    names += (name[2] or name[3] or name[4] or "").lower().split()
             stack.append((tag, tuple(names)))
     say(page[at:])
     return [(b.path, text, min(1.0, b.linked / max(len(text), 1))) for b in out if (text := b.text())]
@@ -133,8 +133,7 @@ def features(blocks: list[tuple[tuple[str, ...], str, float]], hidden: np.ndarra
             for name in _hints(path):
                 own[_slot("<" + name, _PATH)] = 1
         words = text.lower().split()
-        for word in words[:40]:
-            own[_PATH + _slot(word, _WORDS)] += 1 / min(len(words), 40)
+        own[_PATH:_PATH + _WORDS] = np.bincount([_slot(word, _WORDS) for word in words], minlength=_WORDS) / len(words)
         own[-5:] = (np.log1p(len(words)) / 4, linked, text[-1] in ".!?…\"”", i == 0, i == len(blocks) - 1)
     return out
 
@@ -255,7 +254,7 @@ def training_page(page: str, texts: list[str], rng: np.random.Generator
                 body = "".join(f"<p>{html.escape(texts[rng.integers(len(texts))][:rng.integers(10, 600)])}</p>"
                                for _ in range(rng.integers(1, 4)))
                 pieces[i] += element(str(kind), body)
-    blocks = blocks_of("".join(pieces))[:120]
+    blocks = blocks_of("".join(pieces))
     if not blocks:
         return None
     labels = []
