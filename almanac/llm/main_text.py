@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, functions as F
 from almanac.llm.texts import packed
 from almanac.session import ship_library
 
-# Comments, elements whose content is never text, other markup, tags.
+# Comments, empty images, elements whose content is never text, other markup, tags.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|title|textarea|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>",
