@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from almanac.llm.clusters import cluster_vectors
 from almanac.llm.decontaminate import find_benchmark_text
 from almanac.llm.jaccard import link_similar
 from almanac.llm.main_text import extract_main_text, train_labeller
 from almanac.llm.mixing import mix_sources
 from almanac.llm.neighbours import nearest
 from almanac.llm.passages import similar_passages
+from almanac.llm.pieces import decode_pieces, encode_pieces
 from almanac.llm.quality import score_quality, train_quality
 from almanac.llm.repeats import remove_repeats
 from almanac.llm.suffix_tree import score_texts
 from almanac.llm.token_files import read_token_files, write_token_files
+from almanac.llm.vectors import is_finite
+from almanac.llm.whitening import fit_whitening, identity_error, whiten
 from almanac.session import state_folder
 from almanac.sources.landed import table_path
 
@@ -96,3 +101,56 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that nearly stand in another document."""
     return similar_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def piece_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into SentencePiece ids and decode these again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = decode_pieces(encoded.select("row.doc_id", "ids"), model).select("row.*", "decoded")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _scaled(vectors: DataFrame, factor: int, added: int = 0) -> DataFrame:
+    """Usable vectors with every component as a whole number."""
+    vector = F.col("embedding").cast("array<double>")
+    return vectors.where(is_finite(vector)).select(
+        "vec_id", F.transform(vector, lambda c: F.floor(c * factor) + added).alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their eight leading components, each with variance one,
+    and how far every vector is from the mean."""
+    vectors = _scaled(_table(spark, folder, "embeddings"), 1024, 100_000)
+    model = fit_whitening(vectors)
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+              "identity_error double")
+    if model is None:
+        return spark.createDataFrame([], schema)
+    width, held = len(model.mean), len(model.variances)
+    sums = list(vectors.agg(*[F.sum(F.get("vector", F.lit(i))) for i in range(width)]).head())
+    whitened = whiten(vectors, model)
+    gaps = F.zip_with("row.vector", F.array(*map(F.lit, sums)), lambda x, s: (x * model.rows - s).cast("decimal(19,0)"))
+    # The sum of squares outgrows a long at about a million vectors; it is null from there on.
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda a, g: (a + g * g).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return whitened.select("row.vec_id", deviation.try_cast("bigint").alias("deviation"),
+                           F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, "at").alias("explained"), F.lit(identity_error(whitened, held)).alias("identity_error"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, and how tight clusters are."""
+    vectors = _scaled(_table(spark, folder, "embeddings").where(F.size("embedding") == 64), 256)
+    found, centroids = cluster_vectors(vectors)
+    prints = spark.createDataFrame(
+        [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())],
+        "cluster int, centroid_sha256 string")
+    # One row for each cluster.
+    clusters = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(prints, "cluster")
+    inertia = F.lit(found.agg(F.sum("distance")).head()[0]).cast("long")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256")
