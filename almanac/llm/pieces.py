@@ -24,7 +24,7 @@ from almanac.session import ship_library
 
 _MARK = "▁"
 _KEPT = 400_000  # distinct words after which a task drops those it hasn't met lately
-_LONG = 200  # characters; longer words are segmented where they stand and not kept
+_LONG = 200  # characters; longer words are dropped with their block of texts
 
 
 class WordTable:
@@ -44,32 +44,36 @@ class WordTable:
         alone = self.library.encode("x ")[len(self.library.encode("x")):]
         self.recent, self.older = {"": array("i", alone).tobytes()}, {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as native 32-bit integers."""
-        if not text:
-            return b""
-        if _MARK in text:
-            text = text.replace(_MARK, " ")
-        # Each part stands behind one mark; a run of marks belongs to the word after it.
-        words = re.split("(?<=[^ ]) ", text) if "  " in text or text[0] == " " else text.split(" ")
-        try:
-            return b"".join(map(self.recent.__getitem__, words))
-        except KeyError:
-            return self.learn(words)
-
-    def learn(self, words: list[str]) -> bytes:
-        new, own = [], {}
-        for word in {*words} - self.recent.keys():
-            if word in self.older:
-                self.recent[word] = self.older[word]
-            else:
-                new.append(word)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as native 32-bit integers."""
+        words = [marked_words(text or "") for text in texts]
+        new, long = [], []
+        for word in set().union(*words):
+            if word not in self.recent:
+                if word in self.older:
+                    self.recent[word] = self.older[word]
+                else:
+                    new.append(word)
         for word, ids in zip(new, self.library.encode(new, num_threads=1)):
-            (self.recent if len(word) <= _LONG else own)[word] = array("i", ids).tobytes()
-        ids = b"".join([own[w] if w in own else self.recent[w] for w in words])
+            self.recent[word] = array("i", ids).tobytes()
+            if len(word) > _LONG:
+                long.append(word)
+        joined = [b"".join(map(self.recent.__getitem__, own)) for own in words]
+        for word in long:
+            del self.recent[word]
         if len(self.recent) > _KEPT:
             self.older, self.recent = self.recent, {"": self.recent[""]}
-        return ids
+        return joined
+
+
+def marked_words(text: str) -> list[str]:
+    """The parts of a text that stand behind one mark each, in order; a run of
+    marks belongs to the word after it."""
+    if not text:
+        return []
+    if _MARK in text:
+        text = text.replace(_MARK, " ")
+    return re.split("(?<=[^ ]) ", text) if "  " in text or text[0] == " " else text.split(" ")
 
 
 def _model(file: str) -> bytes:
@@ -90,7 +94,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         for batch in batches:
             table = table or WordTable(shared.value)
             for part, texts in _parts(batch, "text"):
-                ids = [table.encode(body or "") for body in texts.to_pylist()]
+                ids = table.encode(texts.to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch([part.column("row"), pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["row", "ids"])
