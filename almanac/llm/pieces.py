@@ -117,7 +117,8 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
         library = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
             for part, held in _parts(batch, "ids"):
-                texts = library.decode([x or [] for x in held.to_pylist()], num_threads=1) if len(held) else []
+                flat, ends = held.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(held), 0))
+                texts = library.decode([flat[first:end] for first, end in zip([0, *ends], ends)], num_threads=1)
                 yield pa.record_batch([part.column("row"), pa.array(texts, pa.string())], ["row", "decoded"])
 
     given = rows.select("row", F.col(f"row.`{ids}`").alias("ids"))
