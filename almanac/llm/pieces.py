@@ -23,7 +23,7 @@ from almanac.llm.texts import BLOCK_BYTES, packed
 from almanac.session import ship_library
 
 _MARK = "▁"
-_KEPT = 400_000  # distinct words after which a task drops those it hasn't met lately
+_KEPT = 150_000  # distinct words after which a task drops those it hasn't met lately
 _LONG = 200  # characters; longer words are dropped with their block of texts
 
 
