@@ -10,6 +10,7 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from almanac import session
 from almanac.operators import analysis, catalog, history, prompts, reports
 from almanac.operators import requests as rq
 from almanac.operators import responses, series, summaries
-from almanac.plans import outcomes, refresh
+from almanac.plans import outcomes, publish, refresh
 from almanac.sources import landed
 from almanac.streaming import jobs as streams
 
@@ -300,12 +301,29 @@ def fetch_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
         landed.summary_requests(spark, folder), summary_outcomes(spark, folder), templates)
 
 
-def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    """One scheduled run over all landed rows; tables land under
-    ``<checkpoint root>/daily_refresh`` and a rerun on the same input is a no-op."""
+def _published(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], str]:
+    """The landed logs of a folder, and where their refreshed tables live."""
     inputs = {name: landed.read_log(spark, folder, name) for name in landed.LOG_SCHEMAS}
-    root = os.path.join(session.checkpoint_root(spark), "daily_refresh")
-    return refresh.daily_refresh_run(spark, inputs, root)
+    name = hashlib.sha256(folder.encode("utf-8")).hexdigest()[:12]
+    return inputs, os.path.join(session.checkpoint_root(spark), "published", name)
+
+
+def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run over the rows that have landed since the last one; a
+    rerun on the same input is a no-op."""
+    return publish.daily_refresh_run(spark, *_published(spark, folder))
+
+
+def publish_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh quarter by quarter, as the rows arrived, and report what readers
+    find after each run."""
+    inputs, _ = _published(spark, folder)
+    root = session.state_folder(spark, "published-by-quarter")
+    found = []
+    for until in (dt.datetime(2026, 4, 1), dt.datetime(2026, 7, 1), dt.datetime(2026, 10, 1), None):
+        publish.refresh_tables(spark, inputs, root, until)
+        found += [(len(found) // len(publish.STAGES) + 1, *row) for row in publish.rows_held(spark, root).collect()]
+    return spark.createDataFrame(found, "run int, stage string, rows_held bigint")
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,12 @@ def ingest_catalog(meta: DataFrame) -> DataFrame:
         "series_id", *FIELDS, "fetched_at", "response_id")
 
 
+def newest_catalog(catalogs: DataFrame) -> DataFrame:
+    """One catalog from the rows of several: the newest row of each series."""
+    rows = catalogs.withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
+    return latest_per_series(rows, FIELDS + ["fetched_at", "response_id"])
+
+
 def catalog_history(meta: DataFrame) -> DataFrame:
     """Every metadata version per series with its validity interval.
 

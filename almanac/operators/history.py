@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import bodies, keys
@@ -31,12 +31,20 @@ def dated_points(obs: DataFrame) -> DataFrame:
 def merge_points(points: DataFrame) -> DataFrame:
     """Fold dated points into a history: per (series_id, obs_date) the value
     of the newest fetch, and how many responses held the date."""
-    k = keys.newest_key(F.col("fetched_at"), F.col("response_id"))
-    merged = (points.withColumn("_key", k)
+    return _newest_values(points, F.count("*"))
+
+
+def add_up_histories(histories: DataFrame) -> DataFrame:
+    """One history from the rows of several that rest on different responses."""
+    return _newest_values(histories, F.sum("fetch_count"))
+
+
+def _newest_values(rows: DataFrame, fetches: Column) -> DataFrame:
+    merged = (rows.withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
               .groupBy("series_id", "obs_date")
               .agg(F.max("_key").alias("_key"),
                    F.max_by("value", "_key").alias("value"),
-                   F.count("*").alias("fetch_count")))
+                   fetches.alias("fetch_count")))
     return merged.select("series_id", "obs_date", "value",
                          keys.key_timestamp(F.col("_key")).alias("fetched_at"),
                          keys.key_ident(F.col("_key")).alias("response_id"),

@@ -1,126 +1,28 @@
-"""The scheduled refresh run and the resumable incremental history merge.
+"""The resumable incremental merge of observation responses.
 
-Both jobs write under a caller-given root folder and commit with a marker
-file written last, so a reader (or a restart) only ever sees complete
-output.  Nothing is deleted: an interrupted attempt leaves an uncommitted
-folder that later runs ignore.
+Batches of landed rows are folded one after the other into partial histories.
+Each commit holds, besides its part of the history, the ids of the responses in
+it.  Whatever boundaries a later run uses, and whenever a row became visible, it
+merges exactly the responses that no commit holds.  A commit's marker is written
+last; an interrupted attempt leaves a folder that later runs ignore.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from almanac.functions import bodies, keys
-from almanac.operators import catalog as cat, history as hist, responses
-from almanac.operators import series as ser, summaries as sm
-from almanac.operators import requests as rq
-from almanac.plans import outcomes as oc, storage
-from almanac.sources.landed import LOG_SCHEMAS
-
-STAGES = ("catalog", "quarantine", "history", "documents", "outcomes", "summaries")
-_MANIFEST = "_manifest.json"
-
-
-class InputSchemaError(ValueError):
-    """An input table lacks a column or has one of the wrong type."""
-
-
-def check_schema(name: str, df: DataFrame) -> None:
-    """Fail unless ``df`` has every column of the landed log ``name`` with its type."""
-    expected = StructType.fromDDL(LOG_SCHEMAS[name])
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    for field in expected.fields:
-        if field.name not in actual:
-            raise InputSchemaError(f"{name}: missing column {field.name}")
-        if actual[field.name] != field.dataType:
-            raise InputSchemaError(
-                f"{name}.{field.name}: expected {field.dataType.simpleString()}, "
-                f"got {actual[field.name].simpleString()}")
-
-
-def input_fingerprint(inputs: dict[str, DataFrame]) -> str:
-    """Identity of one set of inputs: source files plus row count and
-    latest timestamp of each table (narrow scans only)."""
-    parts = []
-    for name in sorted(inputs):
-        df = inputs[name]
-        ts = "landed_at" if "landed_at" in df.columns else "requested_at"
-        row = df.agg(F.count("*").alias("n"), F.max(ts).alias("t")).first()
-        parts.append(f"{name}|{sorted(df.inputFiles())}|{row['n']}|{row['t']}")
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
-
-
-def _committed_attempt(spark: SparkSession, run_dir: str, marker: str = _MANIFEST) -> str | None:
-    """The first attempt folder under ``run_dir`` holding its commit marker."""
-    for attempt in storage.child_dirs(spark, run_dir):
-        if storage.exists(spark, os.path.join(run_dir, attempt, marker)):
-            return os.path.join(run_dir, attempt)
-    return None
-
-
-def daily_refresh_run(spark: SparkSession, inputs: dict[str, DataFrame], root: str) -> DataFrame:
-    """Ingest both response logs, merge history, answer the requests and
-    resolve summaries; write six tables and report rows per stage.
-
-    Inputs are checked before anything is written.  Each stage is written
-    once and read back by later stages, so lineage stays short.  The run
-    commits by writing a manifest last; a rerun on the same inputs finds
-    the committed run and writes nothing.
-    """
-    for name in ("fetch_requests", "meta_responses", "obs_responses", "summary_requests",
-                 "model_replies"):
-        if name not in inputs:
-            raise InputSchemaError(f"missing input table {name}")
-        check_schema(name, inputs[name])
-    run_dir = os.path.join(root, "runs", input_fingerprint(inputs))
-    done = _committed_attempt(spark, run_dir)
-    if done is None:
-        attempt = os.path.join(run_dir, f"attempt-{uuid.uuid4().hex[:12]}")
-        counts = _write_stages(spark, inputs, attempt)
-        storage.write_marker(spark, os.path.join(attempt, _MANIFEST), counts)
-        done = attempt
-    manifest = storage.read_marker(spark, os.path.join(done, _MANIFEST))
-    return spark.createDataFrame([(s, int(manifest[s])) for s in STAGES],
-                                 "stage string, rows_written bigint")
-
-
-def _write_stages(spark, inputs, attempt) -> dict[str, int]:
-    req, posted, replies = (inputs["fetch_requests"], inputs["summary_requests"],
-                            inputs["model_replies"])
-    counts = {}
-
-    def land(stage, df, counted=True):
-        path = os.path.join(attempt, stage)
-        storage.write_table(df, path)
-        written = spark.read.parquet(path)
-        if counted:
-            counts[stage] = written.count()
-        return written
-
-    # Bodies are parsed once per run: every stage reads the classified logs.
-    meta = land("_parsed_meta", bodies.classified_meta(inputs["meta_responses"]), counted=False)
-    obs = land("_parsed_obs", bodies.classified_obs(inputs["obs_responses"], keep_observations=True),
-               counted=False)
-    catalog = land("catalog", cat.ingest_catalog(meta))
-    land("quarantine", responses.quarantine_bad_payloads(meta, obs))
-    history = land("history", hist.merge_observation_history(obs))
-    land("documents", ser.series_documents(rq.requested_ids(req), catalog, history))
-    summaries = land("summaries", sm.summary_outcomes(posted, replies))
-    land("outcomes", oc.request_outcomes(req, meta, obs, posted, summaries))
-    return counts
-
-
-# ---------------------------------------------------------------------------
-# Incremental merge in landing-time batches
+from almanac.functions import keys
+from almanac.operators import history as hist
+from almanac.plans import storage
 
 _BATCH_MARKER = "_committed.json"
+_HISTORY = ("series_id string, obs_date date, value double, fetched_at timestamp_ntz, response_id bigint, "
+            "fetch_count bigint")
 
 
 def month_boundaries(obs: DataFrame, months: int = 1) -> list[dt.datetime]:
@@ -137,23 +39,14 @@ def month_boundaries(obs: DataFrame, months: int = 1) -> list[dt.datetime]:
     return bounds
 
 
-def batch_delta(batch: DataFrame) -> DataFrame:
-    """One batch folded to (series_id, obs_date) partials: newest packed key,
-    the value at that key and the number of responses holding the date."""
-    points = hist.dated_points(batch).withColumn(
-        "_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
-    return (points.groupBy("series_id", "obs_date")
-            .agg(F.max("_key").alias("_key"), F.max_by("value", "_key").alias("value"),
-                 F.count("*").alias("fetch_count")))
-
-
-def _committed(spark: SparkSession, batch_dir: str) -> dict[str, dt.datetime]:
-    """Committed attempts of one period, with the landing time each reached."""
-    found = {}
-    for attempt in storage.child_dirs(spark, batch_dir):
-        marker = storage.read_marker(spark, os.path.join(batch_dir, attempt, _BATCH_MARKER))
+def _committed(spark: SparkSession, state: str) -> list[tuple[str, dt.datetime, dt.datetime]]:
+    """Folders of committed batches, with the landing times they span."""
+    found = []
+    for name in storage.child_dirs(spark, os.path.join(state, "batches")):
+        folder = os.path.join(state, "batches", name)
+        marker = storage.read_marker(spark, os.path.join(folder, _BATCH_MARKER))
         if marker is not None:
-            found[os.path.join(batch_dir, attempt)] = dt.datetime.fromisoformat(marker["reached"])
+            found.append((folder, *(dt.datetime.fromisoformat(marker[k]) for k in ("from", "to"))))
     return found
 
 
@@ -162,55 +55,41 @@ def apply_batches(spark: SparkSession, obs: DataFrame, state: str,
                   interrupt_batch: int | None = None) -> int:
     """Merge landing-time batches ``[b[i], b[i+1])`` into the history state.
 
-    Every commit records the landing time it reached, so a restart resumes
-    after the last committed batch, and rows that have landed in a period
-    since are merged by the next call; each delta is written to a fresh
-    attempt folder and committed by a marker written last, so a batch
-    stopped midway leaves nothing that is read.  ``stop_after`` stops after that
-    many batches of this call; ``interrupt_batch`` writes that batch's
-    delta without committing it, then stops (as a crash would).  Returns
-    the number of batches committed by this call.
+    Responses that a commit already holds are skipped, so the call can be
+    repeated after any stop, with the same or other boundaries.  ``stop_after``
+    stops after that many batches of this call; ``interrupt_batch`` writes that
+    batch without committing it, then stops (as a crash would).  Returns the
+    number of batches committed by this call.
     """
     applied = 0
-    for i in range(len(boundaries) - 1):
-        batch_dir = os.path.join(state, "batches", f"from={boundaries[i]:%Y-%m-%d}")
-        done = _committed(spark, batch_dir)
+    for i, (start, end) in enumerate(zip(boundaries, boundaries[1:])):
         if stop_after is not None and applied >= stop_after:
             break
-        rows = obs.filter((F.col("landed_at") >= keys.ntz_literal(boundaries[i]))
-                          & (F.col("landed_at") < keys.ntz_literal(boundaries[i + 1])))
-        if done:
-            rows = rows.filter(F.col("landed_at") > keys.ntz_literal(max(done.values())))
-        reached = rows.agg(F.max("landed_at")).first()[0]
-        if reached is None:
+        landed = F.col("landed_at")
+        within = (landed >= keys.ntz_literal(start)) & (landed < keys.ntz_literal(end))
+        rows = obs.where(within)
+        # Copies are equal rows and land at the same time: only commits of that time can hold them.
+        held = [folder for folder, first, last in _committed(spark, state) if first < end and start < last]
+        if held:
+            known = spark.read.parquet(*[os.path.join(f, "ids") for f in held]).where(within)
+            rows = rows.join(known.select("response_id"), "response_id", "left_anti")
+        attempt = os.path.join(state, "batches", f"attempt-{uuid.uuid4().hex[:12]}")
+        ids = os.path.join(attempt, "ids")
+        storage.write_table(rows.select("response_id", "landed_at").distinct(), ids)
+        if spark.read.parquet(ids).isEmpty():
             continue
-        rows = rows.filter(F.col("landed_at") <= keys.ntz_literal(reached))
-        attempt = os.path.join(batch_dir, f"attempt-{uuid.uuid4().hex[:12]}")
-        storage.write_table(batch_delta(rows), os.path.join(attempt, "delta"))
+        storage.write_table(hist.merge_observation_history(rows), os.path.join(attempt, "history"))
         if interrupt_batch is not None and i == interrupt_batch:
             return applied
         storage.write_marker(spark, os.path.join(attempt, _BATCH_MARKER),
-                             {"from": str(boundaries[i]), "to": str(boundaries[i + 1]),
-                              "reached": reached.isoformat()})
+                             {"from": start.isoformat(), "to": end.isoformat()})
         applied += 1
     return applied
 
 
 def history_from_state(spark: SparkSession, state: str) -> DataFrame:
-    """The history table: committed batch deltas folded together (newest
-    key wins, counts add up; each response lives in exactly one batch)."""
-    paths = []
-    for b in storage.child_dirs(spark, os.path.join(state, "batches")):
-        paths += [os.path.join(a, "delta") for a in _committed(spark, os.path.join(state, "batches", b))]
+    """The history table: the committed parts folded together."""
+    paths = [os.path.join(folder, "history") for folder, _, _ in _committed(spark, state)]
     if not paths:
-        return spark.createDataFrame([], ", ".join([
-            "series_id string", "obs_date date", "value double", "fetched_at timestamp_ntz",
-            "response_id bigint", "fetch_count bigint"]))
-    deltas = spark.read.parquet(*paths)
-    merged = (deltas.groupBy("series_id", "obs_date")
-              .agg(F.max("_key").alias("_key"), F.max_by("value", "_key").alias("value"),
-                   F.sum("fetch_count").alias("fetch_count")))
-    return merged.select("series_id", "obs_date", "value",
-                         keys.key_timestamp(F.col("_key")).alias("fetched_at"),
-                         keys.key_ident(F.col("_key")).alias("response_id"),
-                         F.col("fetch_count").cast("bigint").alias("fetch_count"))
+        return spark.createDataFrame([], _HISTORY)
+    return hist.add_up_histories(spark.read.parquet(*paths))

@@ -9,7 +9,7 @@ from almanac import jobs
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-STATEFUL = {"daily_refresh_run", "resume_ingest_after_stop", "export_series_json"}
+STATEFUL = {"daily_refresh_run", "publish_incremental_refresh", "resume_ingest_after_stop", "export_series_json"}
 JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == "almanac.jobs" and not n.startswith("_")
                    and n not in STATEFUL and not n.startswith("stream_"))

@@ -1,39 +1,194 @@
-"""Live fetches through a transport, read by the ingest jobs."""
+"""Live fetches through a transport: pace, progress, restarts and what they land."""
 
 import json
+import os
 
-from almanac.operators import history, responses
-from almanac.sources import upstream
+import pytest
 
+from almanac.functions import bodies
+from almanac.operators import history, prompts, responses
+from almanac.plans import outcomes
+from almanac.sources import landed, upstream
 
-def _service(value):
-    # made up for the test: a service that knows one series with one observation
-    class Service:
-        def series(self, series_id, attempt):
-            return 200, json.dumps({"seriess": [{"id": series_id}] if series_id == "A" else []}), None
+FAST = upstream.Pace(calls_per_minute=0, partitions=2, first_wait=0.0, ids_per_batch=3)
 
-        def observations(self, series_id, limit, sort_order, offset, attempt):
-            return 200, json.dumps({"observations": [{"date": "2026-01-01", "value": value}]}), None
 
-    return Service
+class Service:
+    """Made up for the tests: knows the ids that start with K, each with ten
+    observations, notes every call in a folder, and may turn away or fail calls."""
 
+    def __init__(self, notes, value="1.5", turned_away=(), broken=()):
+        self.notes, self.value, self.turned_away, self.broken = notes, value, turned_away, broken
 
-def test_a_second_fetch_brings_newer_values(spark, tmp_path):
-    ids = spark.createDataFrame([("A",), ("B",)], "series_id string")
-    runs = [upstream.land(upstream.fetch_payloads(ids, _service(v), calls_per_minute=0, partitions=2),
-                          str(tmp_path / v)) for v in ("1.5", "2.5")]
-    meta, obs = upstream.response_logs(runs[0].unionByName(runs[1]))
+    def __call__(self):
+        return self
+
+    def _note(self, name):
+        with open(os.path.join(self.notes, "calls"), "a", encoding="utf-8") as f:
+            f.write(name + "\n")
+
+    def series(self, series_id, attempt):
+        self._note(f"series {series_id} {attempt}")
+        if series_id in self.turned_away and attempt < 3:
+            return 429, "slow down", "429 for https://host/x?api_key=made-up"
+        return 200, json.dumps({"seriess": [{"id": series_id}] if series_id[0] == "K" else []}), None
+
+    def observations(self, series_id, limit, sort_order, offset, attempt):
+        self._note(f"observations {series_id} {offset} {attempt}")
+        if (series_id, offset) in self.broken:
+            raise RuntimeError("connection lost")
+        days = [{"date": f"2026-01-{d:02d}", "value": self.value} for d in range(1, 11)]
+        return 200, json.dumps({"observations": days[offset:offset + limit]}), None
+
+
+def calls(folder):
+    path = os.path.join(folder, "calls")
+    if not os.path.exists(path):
+        return []
+    with open(path, encoding="utf-8") as f:
+        return sorted(f.read().split("\n")[:-1])
+
+
+def ids_of(spark, *names):
+    return spark.createDataFrame([(n,) for n in names], "series_id string")
+
+
+def test_no_minute_sees_more_calls_than_allowed():
+    for rate, partitions in ((120, 4), (50, 8), (7, 3), (3, 5)):
+        pace = upstream.Pace(calls_per_minute=rate, partitions=partitions)
+        shares, now, made = pace.shares()[0], [0.0], []
+
+        class Client:
+            def series(self, series_id, attempt):
+                made.append(now[0])
+                now[0] += 0.01
+                return 200, "{}", None
+
+        def sleep(seconds):
+            now[0] += seconds
+
+        caller = upstream.Caller(Client(), pace, lambda: now[0], sleep)
+        for i in range(200):
+            if i % 20 == 0:  # a new batch starts a new client
+                caller = upstream.Caller(Client(), pace, lambda: now[0], sleep)
+            caller.series("K")
+        most = max(sum(t <= x < t + 59.99 for x in made) for t in made)
+        assert most * shares <= rate
+
+
+def test_turned_away_calls_wait_longer_each_time():
+    waits = []
+    pace = upstream.Pace(calls_per_minute=0, first_wait=2.0, tries=8)
+    caller = upstream.Caller(Service("/dev", turned_away=()), pace, lambda: 0.0, waits.append)
+    caller.client = type("Busy", (), {"series": lambda self, i, n: (429 if n < 8 else 200, "{}", None)})()
+    assert caller.series("K")[0] == 200
+    assert waits == [2.0, 4.0, 8.0, 16.0, 32.0, 60.0, 60.0] and len(caller.rows) == 8
+
+
+def test_fetch_asks_each_found_series_for_observations(spark, scratch):
+    log = os.path.join(scratch, "log")
+    service = Service(scratch, turned_away=("K1",))
+    upstream.fetch_payloads(ids_of(spark, "K1", "K1", "K2", "X", None), service, log, pace=FAST)
+    assert calls(scratch) == ["observations K1 0 1", "observations K2 0 1", "series K1 1", "series K1 2", "series K1 3",
+                              "series K2 1", "series X 1"]
+    meta, obs = upstream.response_logs(spark, log)
+    assert meta.schema == landed.read_log(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "meta_responses").schema
+    assert obs.count() == 2 and meta.count() == 5
+    assert all("api_key" not in (r.error or "") for r in meta.collect())
+
+
+def test_stopped_fetch_asks_only_for_the_rest(spark, scratch, monkeypatch):
+    ids = ids_of(spark, *[f"K{i}" for i in range(9)], "X")
+    log, service = os.path.join(scratch, "log"), Service(scratch)
+    made = []
+
+    class Stopped(Exception):
+        pass
+
+    def stop_in_second_batch(frame, *args):
+        made.append(1)
+        if len(made) == 2:
+            raise Stopped
+        return repartition(frame, *args)
+
+    frames = type(ids)
+    repartition = frames.repartition
+    monkeypatch.setattr(frames, "repartition", stop_in_second_batch)
+    with pytest.raises(Stopped):
+        upstream.fetch_payloads(ids, service, log, pace=FAST)
+    monkeypatch.undo()
+    before = calls(scratch)
+    assert 0 < len(before) < 19
+    upstream.fetch_payloads(ids, service, log, pace=FAST)
+    assert calls(scratch) == sorted([f"series {i} 1" for i in [*[f"K{n}" for n in range(9)], "X"]]
+                                    + [f"observations K{i} 0 1" for i in range(9)])
+    assert upstream.fetch_payloads(ids, service, log, pace=FAST) == 0
+
+
+def test_a_second_fetch_brings_newer_values(spark, scratch):
+    ids = ids_of(spark, "K", "X")
+    logs = [os.path.join(scratch, v) for v in ("1.5", "2.5")]
+    for log in logs:
+        upstream.fetch_payloads(ids, Service(scratch, log[-3:]), log, limit=1, pace=FAST)
+    meta, obs = upstream.response_logs(spark, *logs, logs[1])  # the last fetch is delivered twice
     assert responses.dedupe_redeliveries(meta).count() == 4
-    got = responses.classify_payloads(meta, obs).groupBy("kind", "status").count().collect()
-    assert {tuple(r) for r in got} == {("series", "ok", 2), ("series", "not_found", 2), ("observations", "ok", 2)}
-    [row] = history.merge_observation_history(obs).collect()
-    assert (row.series_id, row.value, row.fetch_count) == ("A", 2.5, 2)
+    rows = {r.series_id: r for r in outcomes.fetched_documents(ids, meta, obs).collect()}
+    assert rows["K"].observation_count == 1 and rows["K"].observations[0].value == 2.5
+    assert (rows["X"].status, rows["X"].observations) == ("not_found", None)
+    assert history.merge_observation_history(obs).head().fetch_count == 2
+
+
+def test_backfill_goes_on_at_the_failed_page(spark, scratch):
+    log = os.path.join(scratch, "log")
+    ids = ids_of(spark, "K1", "K2")
+    broken = Service(scratch, broken={("K1", 4)})
+    assert upstream.backfill_full_history(ids, broken, log, page_size=4, pace=FAST) == 1
+    before = len(calls(scratch))
+    assert upstream.backfill_full_history(ids, Service(scratch), log, page_size=4, pace=FAST) == 0
+    assert len(calls(scratch)) == before + 2  # the pages from the fourth and the eighth observation on
+    _, obs = upstream.response_logs(spark, log)
+    got = history.merge_observation_history(obs).groupBy("series_id").count().collect()
+    assert {r.series_id: r["count"] for r in got} == {"K1": 10, "K2": 10}
+
+
+def test_retries_fetch_only_what_failed(spark, scratch):
+    first, again = os.path.join(scratch, "log"), os.path.join(scratch, "again")
+    upstream.fetch_payloads(ids_of(spark, "K1", "K2"), Service(scratch, broken={("K1", 0)}), first, pace=FAST)
+    before = len(calls(scratch))
+    logs = upstream.response_logs(spark, first)
+    assert upstream.retry_failed_fetches(spark, *logs, Service(scratch), again, pace=FAST) == 1
+    assert len(calls(scratch)) == before + 1
+
+
+# made up for the test: metadata bodies and what they are
+BODIES = [('{"seriess":[{"id":"A"}]}', "ok"), ('{"seriess":[{"id":"A"}]} junk', "bad_payload"), ('{"seriess":["x"]}', "ok"),
+          ("{}", "not_found"), ('{"seriess":5}', "not_found"), ("null", "bad_payload"), ("[]", "bad_payload"),
+          ('{"seriess":[]}]}', "bad_payload"), ('{"seriess":[]},{"a":1}', "bad_payload"), ("", "bad_payload"),
+          ("{'seriess':[]}", "bad_payload"), ('{"seriess":[', "bad_payload"), (None, "bad_payload")]
+
+
+def test_bodies_with_text_after_the_object_are_bad(spark):
+    schema = "response_id int, body string, series_id string, http_status int"
+    rows = spark.createDataFrame([(i, b, "Q", 200) for i, (b, _) in enumerate(BODIES)], schema)
+    got = bodies.classified_meta(rows).orderBy("response_id").collect()
+    assert [r.status for r in got] == [s for _, s in BODIES]
+    swapped = [(i, b and b.replace("seriess", "observations"), "Q", 200) for i, (b, _) in enumerate(BODIES)]
+    got = bodies.classified_obs(spark.createDataFrame(swapped, schema)).orderBy("response_id").collect()
+    assert [r.response_id for r in got if r.status == "ok"] == [0, 2]
+
+
+def test_posted_texts_with_more_than_an_object_are_invalid(spark):
+    texts = {'{"a":1}': "generic", '{"a":1}] junk': "invalid", '{"a":1}]': "invalid", '{"a":1},{"b":2}': "invalid",
+             '{"series_info":1,"observations":null}': "series", '{"a":1} x': "invalid", "[]": "invalid"}
+    posted = spark.createDataFrame(list(enumerate(texts)), "summary_id int, data string")
+    got = {r.summary_id: r.route for r in prompts.route_documents(posted).collect()}
+    assert got == dict(enumerate(texts.values()))
 
 
 def test_elements_that_are_not_objects_keep_their_list(spark):
     # made up for the test: lists of mixed elements, and text after the object
-    bodies = ['{"observations":["x",{"date":"2026-01-01","value":"3"},7]}', '{"observations":["x"]} y', '{"observations":5}']
-    obs = spark.createDataFrame([(i, "A", 200, b, None) for i, b in enumerate(bodies)],
+    texts = ['{"observations":["x",{"date":"2026-01-01","value":"3"},7]}', '{"observations":["x"]} y', '{"observations":5}']
+    obs = spark.createDataFrame([(i, "A", 200, b, None) for i, b in enumerate(texts)],
                                 "response_id long, series_id string, http_status int, body string, error string")
     obs = obs.selectExpr("*", "timestamp_ntz'2026-02-01' AS fetched_at", "timestamp_ntz'2026-02-01' AS landed_at")
     rows = responses.clean_observations(obs).orderBy("pos").collect()
