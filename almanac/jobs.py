@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import session
-from almanac.operators import analysis, catalog, history, prompts, reports
+from almanac.operators import analysis, catalog, history, indicators, prompts, reports
 from almanac.operators import requests as rq
-from almanac.operators import responses, series, summaries
-from almanac.plans import outcomes, publish, refresh
+from almanac.operators import responses, series, suggestions, summaries
+from almanac.plans import outcomes, publish, refresh, storage
 from almanac.sources import landed
 from almanac.streaming import jobs as streams
 
@@ -184,6 +184,20 @@ def refresh_candidates(spark: SparkSession, folder: str) -> DataFrame:
                                      outcomes.series_fetch_state(meta, obs))
 
 
+def suggest_series_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.suggest_series_ids(landed.fetch_requests(spark, folder), ingest_catalog(spark, folder))
+
+
+def stale_documents_served(spark: SparkSession, folder: str) -> DataFrame:
+    valid = rq.valid_requests(landed.fetch_requests(spark, folder), extra=("requested_at",))
+    dated = catalog.requests_with_asof_metadata(valid, catalog_history(spark, folder), ("frequency",))
+    return history.stale_documents_served(dated, landed.obs_responses(spark, folder))
+
+
+def series_unit_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.series_unit_conversions(merge_observation_history(spark, folder), ingest_catalog(spark, folder))
+
+
 # -- documents and reports -----------------------------------------------------
 
 def fetch_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +248,24 @@ def notable_observations(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.notable_observations(merge_observation_history(spark, folder))
 
 
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly values of every series, written down for the steps that follow."""
+    path = session.state_folder(spark, "monthly-values")
+    storage.write_table(indicators.monthly_values(merge_observation_history(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def leading_indicators(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Series that move with or ahead of ``target``, by default the most requested."""
+    monthly = _monthly(spark, folder)
+    valid = rq.valid_requests(landed.fetch_requests(spark, folder))
+    return indicators.leading_indicators(monthly, target or indicators.most_requested(valid, monthly) or "")
+
+
+def forecast_series(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.forecast_series(_monthly(spark, folder))
+
+
 # -- prompts and summaries -----------------------------------------------------
 
 def route_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +292,24 @@ def posted_document_checks(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.posted_document_checks(landed.summary_requests(spark, folder))
 
 
+def table_record_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompts that ask for a summary of each series' recent trend."""
+    return prompts.table_record_prompts(series_trends(spark, folder), keep=("series_id",))
+
+
+def build_summary_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the reusable summaries as a table and return it."""
+    posted = landed.summary_requests(spark, folder)
+    calls = prompts.summary_prompts(posted).join(posted.select("summary_id", "requested_at"), "summary_id")
+    path = session.state_folder(spark, "summary-cache")
+    storage.write_table(summaries.summary_cache(calls, summaries.reply_rollup(landed.model_replies(spark, folder))), path)
+    return spark.read.parquet(path)
+
+
+def summary_reply_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.summary_reply_quality(landed.model_replies(spark, folder))
+
+
 def summary_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.summary_outcomes(landed.summary_requests(spark, folder),
                                       landed.model_replies(spark, folder))

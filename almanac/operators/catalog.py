@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.functions import bodies, keys
+from almanac.functions import bodies, ids, keys
 from almanac.operators import runs
 
 FIELDS = list(bodies.SERIES_INFO_FIELDS)
@@ -67,6 +67,25 @@ def catalog_history(meta: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def series_unit_conversions(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every history row with its value in the series' common unit.
+
+    Units whose first word is thousand, million or billion (or a plural, in any
+    case) name a scale: the value is multiplied by it, and the common unit is the
+    rest, without a leading "of".  Other units stay as they are.
+    """
+    units = F.col("units")
+    word = F.lower(F.regexp_extract(units, r"(?U)^\s*(\S+)", 1))
+    factor = F.coalesce(*[F.when(word.isin(name, name + "s"), F.lit(size)) for name, size in
+                          (("thousand", 10**3), ("million", 10**6), ("billion", 10**9))], F.lit(1)).cast("bigint")
+    rest = F.regexp_replace(F.regexp_replace(units, r"(?U)^\s*\S+\s*", ""), r"(?iU)^of(\s+|$)", "")
+    common = F.when(F.col("factor") == 1, units).otherwise(ids.strip_space(rest))
+    scaled = catalog.select("series_id", "units", factor.alias("factor")).withColumn("common_unit", common)
+    return history.join(scaled, "series_id", "left").select(
+        "series_id", "obs_date", "value", "units", F.coalesce("factor", F.lit(1).cast("bigint")).alias("factor"),
+        "common_unit", (F.col("value") * F.coalesce("factor", F.lit(1))).alias("common_value"))
+
+
 def catalog_field_completeness(catalog: DataFrame) -> DataFrame:
     """How often each metadata field is null or empty across catalog rows."""
     aggs = [F.count("*").alias("series")]
@@ -83,7 +102,8 @@ def catalog_field_completeness(catalog: DataFrame) -> DataFrame:
         .alias("filled_share"))
 
 
-def requests_with_asof_metadata(valid: DataFrame, history: DataFrame) -> DataFrame:
+def requests_with_asof_metadata(valid: DataFrame, history: DataFrame,
+                                fields: tuple[str, ...] = ("title", "units")) -> DataFrame:
     """Each valid request with the metadata version current when it arrived.
 
     An interval join on ``series_id``: version starts are matched by
@@ -91,10 +111,10 @@ def requests_with_asof_metadata(valid: DataFrame, history: DataFrame) -> DataFra
     ``requested_at`` is kept.  Versions per series are few, so the equi-join
     fan-out is bounded by the number of versions of that series.
     """
-    v = history.select("series_id", "version", "title", "units", "valid_from", "valid_to")
+    v = history.select("series_id", "version", *fields, "valid_from", "valid_to")
     joined = valid.join(v, (valid["series_id"] == v["series_id"])
                         & (v["valid_from"] <= valid["requested_at"])
                         & (v["valid_to"].isNull() | (v["valid_to"] > valid["requested_at"])),
                         "left")
     return joined.select("request_id", valid["series_id"], "requested_at",
-                         "version", "title", "units")
+                         "version", *fields)

@@ -1,22 +1,24 @@
 """Observation lists and the merged observation history.
 
-The history is keyed by ``(series_id, obs_date)``, never by series alone:
-a hot series fetched thousands of times spreads over its dates.  Points are
-first grouped by date and response, which removes copies and repeated dates,
-then by date alone.
+The history is keyed by ``(series_id, obs_date)``, never by series alone: a hot
+series fetched thousands of times spreads over its dates, and each task adds up
+its own points before they are shuffled once.  Copies of responses and dates that
+a list repeats are settled before the lists are flattened.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.functions import bodies, keys
+from almanac.functions import bodies, keys, values
 from almanac.operators import responses, runs
 
 HISTORY_COLUMNS = ["series_id", "obs_date", "value", "fetched_at", "response_id", "fetch_count"]
+# Copied responses that may be sent to all tasks: 16 bytes each.
+MOST_COPIED = 1_000_000
 
 
 def dated_points(obs: DataFrame) -> DataFrame:
@@ -31,17 +33,17 @@ def dated_points(obs: DataFrame) -> DataFrame:
 def merge_points(points: DataFrame) -> DataFrame:
     """Fold dated points into a history: per (series_id, obs_date) the value
     of the newest fetch, and how many responses held the date."""
-    return _newest_values(points, F.count("*"))
+    return _newest_values(_keyed(points), F.count("*"))
 
 
 def add_up_histories(histories: DataFrame) -> DataFrame:
     """One history from the rows of several that rest on different responses."""
-    return _newest_values(histories, F.sum("fetch_count"))
+    return _newest_values(_keyed(histories), F.sum("fetch_count"))
 
 
 def _newest_values(rows: DataFrame, fetches: Column) -> DataFrame:
-    merged = (rows.withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
-              .groupBy("series_id", "obs_date")
+    """Per series and date the value at the largest ``_key``."""
+    merged = (rows.groupBy("series_id", "obs_date")
               .agg(F.max("_key").alias("_key"),
                    F.max_by("value", "_key").alias("value"),
                    fetches.alias("fetch_count")))
@@ -51,10 +53,49 @@ def _newest_values(rows: DataFrame, fetches: Column) -> DataFrame:
                          "fetch_count")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", keys.newest_key(F.col("fetched_at"), F.col("response_id")))
+
+
+def _copied(obs: DataFrame) -> DataFrame:
+    """Responses delivered more than once, with the number of copies."""
+    return (obs.groupBy("response_id").agg(F.count("*").alias("_copies")).where("_copies > 1")
+            .withColumnRenamed("response_id", "_copied_id"))
+
+
+def _last_per_date(observations: Column) -> Column:
+    """A list of observations without those whose date comes again later in it."""
+    dates = F.transform(observations, lambda o: o["date"])
+    ranked = F.array_sort(F.transform(observations, lambda o, i: F.struct(
+        o["date"].alias("date"), i.alias("pos"), o["value"].alias("value"))))
+    # The sorted list is bound to a name, so that its elements can look at their neighbours.
+    last = F.flatten(F.transform(F.array(ranked), lambda all_: F.filter(
+        all_, lambda o, i: ~o["date"].eqNullSafe(F.get(all_, i + 1)["date"]))))
+    return F.when(F.size(F.array_distinct(dates)) == F.size(dates), observations).otherwise(
+        F.transform(last, lambda o: F.struct(o["date"].alias("date"), o["value"].alias("value"))))
+
+
 def merge_observation_history(obs: DataFrame) -> DataFrame:
     """Every ok observation response merged into one row per series and
-    date, the newest fetch's value winning (nulls from newer fetches too)."""
-    return merge_points(dated_points(obs))
+    date, the newest fetch's value winning (nulls from newer fetches too).
+
+    Each of ``n`` copies of a response counts as one n-th fetch.  The copies are
+    counted first, from the ids alone; they are sent to all tasks if they are few,
+    and else removed with a shuffle of the points.
+    """
+    copied = _copied(obs)
+    copies = copied.count()
+    if copies > MOST_COPIED:
+        return merge_points(dated_points(obs))
+    lists = responses.observation_lists(obs).withColumn("_fetch", F.lit(1.0))
+    if copies:
+        lists = lists.join(F.broadcast(copied), F.col("response_id") == F.col("_copied_id"), "left").withColumn(
+            "_fetch", 1.0 / F.coalesce("_copies", F.lit(1)))
+    points = _keyed(lists).select("series_id", "_fetch", "_key",
+                                  F.explode_outer(_last_per_date(F.col("observations"))).alias("_o"))
+    points = points.select("series_id", "_fetch", "_key", values.clean_date(F.col("_o.date")).alias("obs_date"),
+                           values.clean_value(F.col("_o.value")).alias("value"))
+    return _newest_values(points.where("obs_date IS NOT NULL"), F.round(F.sum("_fetch")).cast("bigint"))
 
 
 def history_as_of(obs: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
@@ -63,7 +104,7 @@ def history_as_of(obs: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1))
     The bound is a plain column filter, so it reaches the Parquet scan.
     """
     known = obs.filter(F.col("fetched_at") <= keys.ntz_literal(as_of))
-    return merge_points(dated_points(known))
+    return merge_observation_history(known)
 
 
 def ingest_observations(obs: DataFrame) -> DataFrame:
@@ -154,6 +195,55 @@ def series_freshness(catalog: DataFrame, history: DataFrame, stats: DataFrame) -
                     .cast("int").alias("lag_days")))
 
 
+# How long after its newest observation a series of each frequency is still fresh.
+FRESH_DAYS = {"daily": 7, "weekly": 21}
+FRESH_MONTHS = {"monthly": 3, "quarterly": 9, "annual": 36}
+
+
+def newest_dates(obs: DataFrame) -> DataFrame:
+    """How each series' newest observation date grew: ``newest_date`` and the time
+    ``since`` when a fetch had first brought it."""
+    dates = F.transform(F.col("observations"), lambda o: values.clean_date(o["date"]))
+    first_seen = (responses.observation_lists(obs).select("series_id", "fetched_at", F.array_max(dates).alias("newest_date"))
+                  .groupBy("series_id", "newest_date").agg(F.min("fetched_at").alias("since"))
+                  .where("newest_date IS NOT NULL"))
+    earlier = (Window.partitionBy("series_id").orderBy("since", F.desc("newest_date"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (first_seen.withColumn("_before", F.max("newest_date").over(earlier))
+            .where("_before IS NULL OR newest_date > _before").drop("_before"))
+
+
+def stale_documents_served(requests: DataFrame, obs: DataFrame) -> DataFrame:
+    """Requests whose document was older than the series' frequency allows.
+
+    ``requests`` holds ``request_id``, ``series_id``, ``requested_at`` and the
+    ``frequency`` known at that time.  Instead of a history for each request, every
+    series' newest date is followed over time, cut into months, and joined with the
+    requests of the same series and month; a request meets only that month's dates.
+    """
+    month = F.trunc(F.to_date("requested_at"), "month")
+    word = F.lower(F.regexp_extract("frequency", r"(?U)^\s*([^\s,]+)", 1))
+    asked = requests.select("request_id", "series_id", "requested_at", "frequency", month.alias("month"),
+                            word.alias("word")).where(F.col("word").isin(*FRESH_DAYS, *FRESH_MONTHS))
+    last = asked.select(F.max("month")).scalar()
+    in_order = Window.partitionBy("series_id").orderBy("since")
+    spans = (newest_dates(obs).withColumn("until", F.lead("since").over(in_order))
+             .withColumn("first_month", F.trunc(F.to_date("since"), "month"))
+             .withColumn("last_month", F.coalesce(F.trunc(F.to_date("until"), "month"), last))
+             .where("first_month <= last_month")
+             .select(F.col("series_id").alias("_series"), "newest_date", "since", "until",
+                     F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("_month")))
+    served = asked.join(spans, (F.col("series_id") == F.col("_series")) & (F.col("month") == F.col("_month"))
+                        & (F.col("since") <= F.col("requested_at"))
+                        & (F.col("until").isNull() | (F.col("requested_at") < F.col("until"))))
+    newest, day = F.col("newest_date"), F.to_date("requested_at")
+    allowed = F.coalesce(*[F.when(F.col("word") == w, F.date_add(newest, n)) for w, n in FRESH_DAYS.items()],
+                         *[F.when(F.col("word") == w, F.add_months(newest, n)) for w, n in FRESH_MONTHS.items()])
+    return (served.select("request_id", "series_id", "requested_at", "frequency", "newest_date",
+                          allowed.alias("allowed_until"), F.date_diff(day, newest).alias("age_days"))
+            .where(F.to_date("requested_at") > F.col("allowed_until")))
+
+
 def approx_value_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of each series' non-null values.
 

@@ -88,6 +88,18 @@ def generic_prompts(posted: DataFrame) -> DataFrame:
             .select("summary_id", generic_prompt(F.col("data")).alias("prompt")))
 
 
+def table_record_prompts(table: DataFrame, columns: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One generic prompt for each record of any table: the listed columns (all
+    by default) as one JSON object, in their order, nulls included.  ``keep`` names
+    columns to return beside the prompt.  Numbers that JSON can't hold (NaN and
+    infinite ones) become strings."""
+    def column(name: str) -> Column:
+        return F.col("`" + name.replace("`", "``") + "`")
+
+    record = F.to_json(F.struct(*[column(c) for c in columns or table.columns]), {"ignoreNullFields": "false"})
+    return table.select(*[column(c) for c in keep], generic_prompt(record).alias("prompt"))
+
+
 def posted_parts(posted: DataFrame) -> DataFrame:
     """Posted documents with ``route`` and, parsed once each, their
     ``_info`` struct and ``_obs`` array (numbers kept as the doubles they

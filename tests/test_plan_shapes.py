@@ -9,7 +9,8 @@ from almanac import jobs
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-STATEFUL = {"daily_refresh_run", "publish_incremental_refresh", "resume_ingest_after_stop", "export_series_json"}
+STATEFUL = {"daily_refresh_run", "publish_incremental_refresh",
+            "build_summary_cache", "forecast_series", "resume_ingest_after_stop", "export_series_json"}
 JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == "almanac.jobs" and not n.startswith("_")
                    and n not in STATEFUL and not n.startswith("stream_"))
@@ -37,9 +38,13 @@ def test_observation_bodies_parsed_once(spark, name):
     assert all(line.index("isnull(_parsed") < line.index("from_json") for line in others), name
 
 
-def test_history_merge_uses_hash_aggregation(spark):
+def test_history_merge_shuffles_points_once(spark):
     plan = _plan(spark, "merge_observation_history")
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+    # Beside the points, only ids are shuffled, to find responses that were delivered twice.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert [("obs_date" in line, "response_id" in line) for line in shuffles] in (
+        [(True, False)], [(True, False), (False, True)])
 
 
 @pytest.mark.parametrize("name", ["latest_observations", "series_trends", "fetch_series"])
