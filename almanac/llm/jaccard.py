@@ -239,5 +239,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, key: str = "doc_id") ->
     """The documents without those that are linked to one of a smaller id.  Rows
     that share an id stay or go together; rows with a null id stay."""
     extra = (link_similar(docs, percent, key=key).where("doc_id != component_id")
-             .select(F.col("doc_id").alias("extra_id")).distinct())
-    return docs.join(extra, docs[key] == F.col("extra_id"), "left_anti")
+             .select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(extra, key, "left_anti").select(docs.columns)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from almanac.llm.texts import BLOCK_BYTES, packed
+from almanac.llm.texts import packed, row_runs
 from almanac.session import ship_library
 
 _MARK = "▁"
@@ -93,7 +93,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         table = None
         for batch in batches:
             table = table or WordTable(shared.value)
-            for part, texts in _parts(batch, "text"):
+            for part, texts in row_runs(batch, "text"):
                 ids = table.encode(texts.to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch([part.column("row"), pa.ListArray.from_arrays(
@@ -116,23 +116,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
 
         library = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            for part, held in _parts(batch, "ids"):
+            for part, held in row_runs(batch, "ids"):
                 flat, ends = held.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(held), 0))
                 texts = library.decode([flat[first:end] for first, end in zip([0, *ends], ends)], num_threads=1)
                 yield pa.record_batch([part.column("row"), pa.array(texts, pa.string())], ["row", "decoded"])
 
     given = rows.select("row", F.col(f"row.`{ids}`").alias("ids"))
     return given.mapInArrow(run, StructType([rows.schema["row"], StructField("decoded", StringType())]))
-
-
-def _parts(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The batch in runs of rows whose ``column`` is about a block long, one row at least."""
-    values = batch.column(column)
-    sizes = pc.fill_null(pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values), 0)
-    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
-    first = 0
-    while first < len(batch):
-        before = ends[first - 1] if first else 0
-        end = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-        yield batch.slice(first, end - first), values.slice(first, end - first)
-        first = end

@@ -68,6 +68,19 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES
         first = end
 
 
+def row_runs(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The batch in runs of rows whose ``column`` is about a block long, one row at least."""
+    values = batch.column(column)
+    sizes = pc.fill_null(pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values), 0)
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(batch):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        yield batch.slice(first, end - first), values.slice(first, end - first)
+        first = end
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     values = (values ^ (values >> _U(30))) * _U(0xBF58476D1CE4E5B9)

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,15 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from almanac.llm.texts import row_runs
 from almanac.session import ship_library
 
 BATCH_ROWS = 64
-_CACHED = 600_000  # pieces whose ids a Python worker remembers
+_CACHED = 250_000  # pieces after which a Python worker forgets those it hasn't met lately
 _SIGNS = ".,;:!?#%&*$|()"
 _MANIFEST = "part int, tokens_file string, index_file string, tokens long, documents long"
 _INDEX = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("count", pa.int64())])
-_caches: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
+_encoders: dict[tuple[int, str], Encoder] = {}  # of a Python worker, which serves many tasks
 
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -47,7 +49,8 @@ class Encoder:
 
     The tokenizer never joins text across a space that a non-space follows, nor
     a letter or digit with the signs after it (but for the apostrophe), so texts
-    are cut there and every distinct piece is encoded once.
+    are cut there and every distinct piece is encoded once.  Pieces that haven't
+    been met for long are forgotten.
     """
 
     def __init__(self, tokenizer_json: str, dtype: np.dtype) -> None:
@@ -55,39 +58,62 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = {2: "H", 4: "I"}[dtype.itemsize]
-        # Pieces after a space, as texts hold them, and pieces as they are.
-        self.known, self.bare = _caches.setdefault(hash(tokenizer_json), ({}, {}))
-
-    def encode(self, text: str) -> bytes:
-        if re.search(r" \s", text):
-            head, *pieces = re.split(r" (?=\S)", text)
-        else:
-            head, *pieces = text.split(" ")
-        if head not in self.bare:
-            self.learn({head})
-        start = self.bare[head]
-        try:
-            return start + b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            pass
+        # Ids of pieces that follow a space, and of texts as they are; each with
+        # those that were remembered before.
+        self.known, self.older_known = {}, {}
+        self.bare, self.older_bare = {}, {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        pieces = [re.split(r" (?=\S)", t) if re.search(r" \s", t) else t.split(" ") for t in (t or "" for t in texts)]
+        heads = [own.pop(0) for own in pieces]
+        # Only distinct pieces are looked up; their ids are joined back by the pieces' places.
+        placed = pa.array([*chain.from_iterable(pieces)], pa.string()).dictionary_encode()
+        distinct = placed.dictionary.to_pylist()
+        self.learn_pieces(distinct)
+        self.learn({*heads})
+        found = [*map(self.known.__getitem__, distinct)]
+        held = np.frombuffer(b"".join(found), self.kind)
+        sizes = np.array([*map(len, found)], np.int64) // held.itemsize
+        which = placed.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        first = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = held[np.repeat(first, counts) + np.arange(ends[-1])]
+        bounds = ends[np.cumsum([0, *map(len, pieces)])]
+        out = [self.bare[head] + ids[a:b].tobytes() for head, a, b in zip(heads, bounds, bounds[1:])]
         if len(self.known) > _CACHED:
-            self.known.clear()
+            self.known, self.older_known = {}, self.known
         if len(self.bare) > _CACHED:
-            self.bare.clear()
-        cuts = {}
-        for piece in {*pieces}:
-            if piece not in self.known:
-                stem = piece.rstrip(_SIGNS)
-                cuts[piece] = (" " + stem, piece[len(stem):]) if stem and stem[-1].isalnum() else (" " + piece, "")
-        self.learn({part for cut in cuts.values() for part in cut})
-        for piece, (stem, signs) in cuts.items():
-            self.known[piece] = self.bare[stem] + self.bare[signs]
-        return start + b"".join(map(self.known.__getitem__, pieces))
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.bare]
-        for piece, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.bare[piece] = array(self.kind, got.ids).tobytes()
+            self.bare, self.older_bare = {}, self.bare
+        return out
+
+    def learn_pieces(self, pieces: list[str]) -> None:
+        new, stems, signs = [], [], []
+        for piece in pieces:
+            if piece in self.known:
+                continue
+            if piece in self.older_known:
+                self.known[piece] = self.older_known[piece]
+                continue
+            stem = piece.rstrip(_SIGNS)
+            if not stem or not stem[-1].isalnum():
+                stem = piece
+            new.append(piece)
+            stems.append(" " + stem)
+            signs.append(piece[len(stem):])
+        self.learn({*stems, *signs})
+        for piece, stem, after in zip(new, stems, signs):
+            self.known[piece] = self.bare[stem] + self.bare[after]
+
+    def learn(self, texts: set[str]) -> None:
+        new = []
+        for text in texts:
+            if text in self.older_bare:
+                self.bare[text] = self.older_bare[text]
+            elif text not in self.bare:
+                new.append(text)
+        for text, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.bare[text] = array(self.kind, got.ids).tobytes()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, length: int = 2048,
@@ -109,13 +135,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, length:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(shared.value, dtype)
+        own = hash(shared.value), dtype.str
+        encoder = _encoders.get(own) or _encoders.setdefault(own, Encoder(shared.value, dtype))
         writer = None
         for batch in batches:
             if writer is None:
                 writer = SequenceWriter(folder, length, dtype)
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                writer.add(doc, encoder.encode(body.as_py() or "") + dtype.type(end_id).tobytes())
+            for part, texts in row_runs(batch, "text"):
+                for doc, ids in zip(part.column("key").to_pylist(), encoder.encode(texts.to_pylist())):
+                    writer.add(doc, ids + dtype.type(end_id).tobytes())
         if writer is not None:
             part = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_pylist([{"part": part, **writer.close()}], pa.schema([

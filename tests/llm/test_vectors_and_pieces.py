@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.llm import clusters
+from almanac.llm.jaccard import keep_one_of_each
 from almanac.llm.pieces import decode_pieces, encode_pieces
 from almanac.llm.whitening import fit_whitening, identity_error, whiten
 
@@ -107,3 +108,11 @@ def test_piece_ids_equal_the_library(spark):
     assert encode_pieces(df.limit(0), model).count() == 0
     lost = decode_pieces(spark.createDataFrame([(None,)], "ids array<int>"), model).select(F.col("decoded")).head()
     assert lost.decoded == ""
+
+
+def test_near_copies_go_whatever_the_columns_are_called(spark):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(2, " ".join(words), 1, 5), (1, " ".join([*words, "end"]), 1, 5), (3, "another text", 1, 5), (None, None, 1, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra_id int, component_id int")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, None}
