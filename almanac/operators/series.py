@@ -92,10 +92,19 @@ def series_documents(ids: DataFrame, catalog: DataFrame, history: DataFrame,
         F.coalesce(F.size("_rows"), F.lit(0)).cast("bigint").alias("observation_count"))
 
 
+def join_series(validated: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every validated request with the facts of its series, null where there are none.
+
+    Rejected requests have no series; joined by it, they would all meet in one task.
+    """
+    found = validated.where("series_id IS NOT NULL").join(facts, "series_id", "left")
+    return found.unionByName(validated.where("series_id IS NULL"), allowMissingColumns=True)
+
+
 def answer_fetch_requests(validated: DataFrame, documents: DataFrame) -> DataFrame:
     """Every request answered as the fetch endpoint would: its series
     document, its rejection reason, or the not-found message."""
-    joined = validated.join(documents, "series_id", "left")
+    joined = join_series(validated, documents)
     found = F.col("series_info").isNotNull()
     status = (F.when(F.col("reject_reason").isNotNull(), F.lit("invalid_request"))
               .when(~found, F.lit("not_found")).otherwise(F.lit("ok")))
