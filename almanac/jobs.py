@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import session
-from almanac.operators import analysis, catalog, history, indicators, prompts, reports
+from almanac.operators import analysis, catalog, gaps, history, indicators, prompts, reports
 from almanac.operators import requests as rq
 from almanac.operators import responses, series, suggestions, summaries
 from almanac.plans import outcomes, publish, refresh, storage
@@ -198,6 +198,10 @@ def series_unit_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.series_unit_conversions(merge_observation_history(spark, folder), ingest_catalog(spark, folder))
 
 
+def find_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return gaps.find_history_gaps(merge_observation_history(spark, folder), ingest_catalog(spark, folder))
+
+
 # -- documents and reports -----------------------------------------------------
 
 def fetch_series(spark: SparkSession, folder: str) -> DataFrame:
