@@ -125,6 +125,25 @@ def test_stopped_fetch_asks_only_for_the_rest(spark, scratch, monkeypatch):
     assert upstream.fetch_payloads(ids, service, log, pace=FAST) == 0
 
 
+def test_batches_grow_while_they_land_quickly(spark, scratch, monkeypatch):
+    ids, log = ids_of(spark, *[f"K{i}" for i in range(30)]), os.path.join(scratch, "log")
+    frames, made = type(ids), []
+    repartition = frames.repartition
+    monkeypatch.setattr(frames, "repartition", lambda frame, *args: made.append(1) or repartition(frame, *args))
+    pace = upstream.Pace(calls_per_minute=0, partitions=2, ids_per_batch=1, seconds_per_batch=600.0)
+    assert upstream.fetch_payloads(ids, Service(scratch), log, pace=pace) == 30
+    assert len(made) == 5  # 1, 2, 4, 8 and the last 15 shares of the ids
+    assert len(calls(scratch)) == len(set(calls(scratch))) == 60
+
+
+def test_retries_of_nothing_have_the_same_columns(spark, scratch):
+    log, again = os.path.join(scratch, "log"), os.path.join(scratch, "again")
+    upstream.fetch_payloads(ids_of(spark, "K1"), Service(scratch, broken={("K1", 0)}), log, pace=FAST)
+    upstream.retry_failed_fetches(spark, *upstream.response_logs(spark, log), Service(scratch), again, pace=FAST)
+    some, none = (upstream.calls_landed(spark, f, "round int") for f in (again, os.path.join(scratch, "none")))
+    assert some.count() == 1 and none.count() == 0 and some.schema == none.schema
+
+
 def test_a_second_fetch_brings_newer_values(spark, scratch):
     ids = ids_of(spark, "K", "X")
     logs = [os.path.join(scratch, v) for v in ("1.5", "2.5")]
