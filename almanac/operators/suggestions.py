@@ -42,9 +42,10 @@ def suggest_series_ids(requests: DataFrame, catalog: DataFrame, max_distance: in
               .groupBy("typed_id").agg(F.sum("requests").alias("requests")))
     longest = known.select(F.max(F.length("series_id"))).scalar()
     forms = known.select("series_id", F.explode(shortened(F.col("series_id"), max_distance)).alias("form"))
+    # Both sides hold up to a hundred forms an id: they are shuffled, never sent to all tasks.
     near = (failed.where(F.length("typed_id") <= longest + max_distance)
             .select("typed_id", F.explode(shortened(F.col("typed_id"), max_distance)).alias("form"))
-            .join(forms, "form").select("typed_id", "series_id").distinct()
+            .join(forms.hint("merge"), "form").select("typed_id", "series_id").distinct()
             .withColumn("distance", F.levenshtein("typed_id", "series_id"))
             .where(F.col("distance") <= max_distance))
     best = near.groupBy("typed_id").agg(F.min(F.struct("distance", "series_id")).alias("best"))

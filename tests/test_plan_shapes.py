@@ -47,6 +47,19 @@ def test_history_merge_shuffles_points_once(spark):
         [(True, False)], [(True, False), (False, True)])
 
 
+def test_shortened_ids_are_not_sent_to_all_tasks(spark):
+    # Small tables, which would be sent to all tasks otherwise.
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "10MB")
+    try:
+        plan = _plan(spark, "suggest_series_ids")
+    finally:
+        spark.conf.set(small, before)
+    assert any("SortMergeJoin [form" in line for line in plan.splitlines())
+    assert not any("BroadcastHashJoin [form" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize("name", ["latest_observations", "series_trends", "fetch_series"])
 def test_latest_rows_use_group_limit(spark, name):
     assert "WindowGroupLimit" in _plan(spark, name)
