@@ -170,6 +170,13 @@ def test_backfill_goes_on_at_the_failed_page(spark, scratch):
     assert {r.series_id: r["count"] for r in got} == {"K1": 10, "K2": 10}
 
 
+def test_backfill_reads_landed_pages_once_a_round(spark, scratch, monkeypatch):
+    read, calls_landed = [], upstream.calls_landed
+    monkeypatch.setattr(upstream, "calls_landed", lambda *args: read.append(1) or calls_landed(*args))
+    assert upstream.backfill_full_history(ids_of(spark, "K1"), Service(scratch), os.path.join(scratch, "log"), pace=FAST) == 0
+    assert len(read) == 2  # before the only round, and after it
+
+
 def test_retries_fetch_only_what_failed(spark, scratch):
     first, again = os.path.join(scratch, "log"), os.path.join(scratch, "again")
     upstream.fetch_payloads(ids_of(spark, "K1", "K2"), Service(scratch, broken={("K1", 0)}), first, pace=FAST)
