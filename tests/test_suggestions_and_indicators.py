@@ -128,6 +128,19 @@ def test_forecasts_follow_trend_and_season():
     assert np.abs(values - truth[120:]).mean() < np.abs(truth[108:120] - truth[120:]).mean() / 2
 
 
+def test_series_forecast_together_equal_those_forecast_alone():
+    rng, ahead = np.random.default_rng(3), 14
+    series = []
+    for n in (1, 2, 47, 48, 49, 60, 61, 200, 300):
+        months = np.sort(rng.choice(np.arange(24000, 24000 + n + n // 4), n, replace=False))
+        series.append((months, 50 + rng.normal(size=n).cumsum() + n % 2 * 9 * np.sin(months * np.pi / 6)))
+    together = indicators.forecast_many(series, ahead)
+    assert {found[3] for found in together} == {"last value", "last year", "smoothing"}
+    for one, found in zip(series, together):
+        alone = indicators.forecast_values(*one, ahead)
+        assert np.array_equal(alone[0], found[0]) and alone[3] == found[3] and np.array_equal(alone[1:3], found[1:3], equal_nan=True)
+
+
 def test_every_series_is_forecast(spark, folder):
     monthly = indicators.monthly_values(jobs.merge_observation_history(spark, folder))
     last = {r["series_id"]: r["max(month)"] for r in monthly.groupBy("series_id").max("month").collect()}
