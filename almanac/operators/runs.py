@@ -7,6 +7,9 @@ job.  ``change_points`` first collapses runs of equal values inside
 runs the per-key window over the few rows that remain: the first and last
 row of each run.  Every consecutive pair of rows whose values differ is
 still adjacent in the reduced sequence, so the result is exact.
+
+Keys that are narrow enough for one task each need no buckets; their rows are
+shuffled once instead of twice.
 """
 
 from __future__ import annotations
@@ -24,12 +27,23 @@ def same_values(cols: list[str], left: str, right: str) -> Column:
 
 
 def change_points(rows: DataFrame, keys: list[str], order: list[str], value_cols: list[str],
-                  bucket: Column) -> DataFrame:
+                  bucket: Column | None = None) -> DataFrame:
     """Rows of ``rows`` with ``prev_<v>`` columns for the previous row of the
     same key (by ``order``), kept only where a value differs from the
     previous row or there is no previous row.  Previous-row order columns
     are returned as ``prev_<o>``."""
     carried = order + value_cols
+    out = rows.select(*keys, *carried) if bucket is None else _run_ends(rows, keys, order, value_cols, bucket)
+    across = Window.partitionBy(*keys).orderBy(*order)
+    for c in carried:
+        out = out.withColumn(f"prev_{c}", F.lag(c).over(across))
+    out = out.withColumn("_first", F.lag(F.lit(True)).over(across).isNull())
+    return (out.filter(F.col("_first") | ~same_values(value_cols, "prev_", ""))
+               .drop("_first"))
+
+
+def _run_ends(rows: DataFrame, keys: list[str], order: list[str], value_cols: list[str], bucket: Column) -> DataFrame:
+    """The first and last row of each run of equal values inside a bucket."""
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = rows.withColumn("_bucket", bucket)
     for c in value_cols:
@@ -39,11 +53,4 @@ def change_points(rows: DataFrame, keys: list[str], order: list[str], value_cols
           .withColumn("_has_next", F.lead(F.lit(True)).over(within).isNotNull()))
     starts = ~F.col("_has_prev") | ~same_values(value_cols, "_p_", "")
     ends = ~F.col("_has_next") | ~same_values(value_cols, "_n_", "")
-    reduced = b.filter(starts | ends).select(*keys, *carried)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    out = reduced
-    for c in carried:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(across))
-    out = out.withColumn("_first", F.lag(F.lit(True)).over(across).isNull())
-    return (out.filter(F.col("_first") | ~same_values(value_cols, "prev_", ""))
-               .drop("_first"))
+    return b.filter(starts | ends).select(*keys, *order, *value_cols)

@@ -47,6 +47,11 @@ def test_history_merge_shuffles_points_once(spark):
         [(True, False)], [(True, False), (False, True)])
 
 
+def test_revisions_shuffle_points_once(spark):
+    plan = _plan(spark, "observation_revisions")
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_shortened_ids_are_not_sent_to_all_tasks(spark):
     # Small tables, which would be sent to all tasks otherwise.
     small = "spark.sql.autoBroadcastJoinThreshold"
