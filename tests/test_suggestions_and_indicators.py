@@ -134,6 +134,7 @@ def test_series_forecast_together_equal_those_forecast_alone():
     for n in (1, 2, 47, 48, 49, 60, 61, 200, 300):
         months = np.sort(rng.choice(np.arange(24000, 24000 + n + n // 4), n, replace=False))
         series.append((months, 50 + rng.normal(size=n).cumsum() + n % 2 * 9 * np.sin(months * np.pi / 6)))
+    series.append((np.arange(24000, 24072), np.tile(np.arange(12.0), 6)))  # every year is the same
     together = indicators.forecast_many(series, ahead)
     assert {found[3] for found in together} == {"last value", "last year", "smoothing"}
     for one, found in zip(series, together):
