@@ -52,6 +52,13 @@ def test_revisions_shuffle_points_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_revision_summary_adds_no_shuffle_of_points(spark):
+    shuffles = [line for line in _plan(spark, "revision_summary").splitlines() if "Exchange hashpartitioning" in line]
+    # Points are shuffled by series and date; what follows are revisions only.
+    assert ["obs_date" in line.split("ENSURE")[0] for line in shuffles].count(True) <= 2
+    assert sum("response_id" in line for line in shuffles) == 0
+
+
 def test_shortened_ids_are_not_sent_to_all_tasks(spark):
     # Small tables, which would be sent to all tasks otherwise.
     small = "spark.sql.autoBroadcastJoinThreshold"
