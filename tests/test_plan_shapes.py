@@ -80,3 +80,9 @@ def test_latest_rows_use_group_limit(spark, name):
 def test_time_bound_reaches_the_scan(spark):
     plan = _plan(spark, "history_as_of")
     assert "PushedFilters: [IsNotNull(fetched_at), LessThanOrEqual(fetched_at" in plan
+
+
+def test_merged_points_are_not_taken_out_of_their_keys(spark):
+    plan = _plan(spark, "merge_observation_history")
+    # Taking a time or an id out of a packed key is a decimal division for each row.
+    assert "pmod" not in plan and "FLOOR" not in plan.upper()
