@@ -44,7 +44,8 @@ def test_clean_value_cases(spark):
     cases = {"25000.0": 25000.0, ".": None, "not_a_number": None, " 1.5 ": 1.5, "1e3": 1000.0,
              "0": 0.0, "": None, "1,000": None, "1_000": None, "1d": None, "0x1p3": None,
              "nan": None, "NaN": None, "inf": None, "-2.5E-1": -0.25, "+.5": 0.5, "5.": 5.0,
-             "—": None, "١٢": None, "n/a": None, None: None}
+             "—": None, "١٢": None, "n/a": None, None: None,
+             "\x011": None, "1\x01": None, "\xa01.5\u2003": 1.5, "0X1P3": None, "+Infinity": None, "1e": None, "-": None}
     df = _col(spark, list(cases), "string")
     for r in df.select("v", values.clean_value(F.col("v")).alias("x")).collect():
         assert r.x == cases[r.v], repr(r.v)
@@ -59,7 +60,7 @@ def test_junk_flag(spark):
 def test_clean_date_cases(spark):
     cases = {"2024-01-01": dt.date(2024, 1, 1), "2024-13-01": None, "2023-02-29": None,
              "2024-02-29": dt.date(2024, 2, 29), "2024-1-5": None, " 2024-01-01": None,
-             "20240101": None, None: None}
+             "20240101": None, None: None, "2024-01-1 ": None, "2024-01-1T": None, "2024- 1-01": None, "+202-01-01": None}
     df = _col(spark, list(cases), "string")
     for r in df.select("v", values.clean_date(F.col("v")).alias("d")).collect():
         assert r.d == cases[r.v], repr(r.v)
