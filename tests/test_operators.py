@@ -93,6 +93,17 @@ def test_revisions_follow_fetch_order(spark):
     assert got == [(1.0, 2.0, 1, 2), (2.0, 1.0, 3, 4), (1.0, None, 4, 5)]
 
 
+def test_revisions_of_more_points_take_more_tasks(spark, monkeypatch):
+    # Made-up answers: 12 responses of which each may list 100 points.
+    obs = obs_log(spark, [(i, "S", i, 200, body([("2024-01-01", str(i)), ("2024-02-01", "1")])) for i in range(12)])
+    want = sorted(history.observation_revisions(obs).collect())
+    monkeypatch.setattr(history, "SORTED_POINTS", 60)
+    spread = history.observation_revisions(obs)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spread.collect()) == want and len(want) == 11
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 20), REPARTITION_BY_NUM" in plan
+
+
 def test_revisions_match_brute_force_across_hour_buckets(spark):
     import random
     rng = random.Random(5)
